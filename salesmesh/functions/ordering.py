@@ -1,0 +1,54 @@
+"""Sort keys that let a plain ``min`` aggregate pick a repeatable survivor.
+
+``min(struct(...))`` compares struct fields left to right, so a struct built
+from these keys orders rows exactly like ``ORDER BY k1 DESC, c1 ASC NULLS
+LAST, ...``.  Unlike a window, the aggregate combines map-side, so a key that
+holds a large share of the rows never lands whole in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def ascending_nulls_last(c: Column) -> list[Column]:
+    """Struct fields sorting ``c`` ascending with NULLs after every value.
+
+    Spark already orders NaN above every number, as the survivor rules want.
+    """
+    return [c.isNull(), c]
+
+
+def _epoch_micros_ntz(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, time-zone free."""
+    days = F.unix_date(F.to_date(c)).cast("long")
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    frac = F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)
+    return days * F.lit(86_400_000_000) + seconds.cast("long") * F.lit(1_000_000) + frac.cast("long")
+
+
+def descending_key(df: DataFrame, name: str) -> list[Column]:
+    """Struct fields sorting column ``name`` descending, NULLs last."""
+    c = F.col(name)
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        value = -_epoch_micros_ntz(c)
+    elif isinstance(dtype, T.TimestampType):
+        value = -F.unix_micros(c)
+    elif isinstance(dtype, T.DateType):
+        value = -F.unix_date(c)
+    elif isinstance(dtype, T.BooleanType):
+        value = ~c
+    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        value = -(c.cast("decimal(20,0)"))
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        # NaN sorts above every number ascending, so descending it comes first.
+        value = F.when(F.isnan(c), F.lit(float("-inf"))).otherwise(-c)
+        return [c.isNull(), F.isnan(c).cast("int") * -1, value]
+    elif isinstance(dtype, T.DecimalType):
+        value = -c
+    else:
+        raise TypeError(f"cannot sort column {name!r} of type {dtype.simpleString()} descending")
+    return [c.isNull(), value]
