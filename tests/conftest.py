@@ -68,7 +68,7 @@ def _is_float(v) -> bool:
 
 def _sort_key(row):
     return tuple(
-        (1, round(v, 4) if not math.isnan(v) else "nan") if _is_float(v) else (0, repr(v))
+        ((2, 0.0) if math.isnan(v) else (1, round(v, 4))) if _is_float(v) else (0, repr(v))
         for v in row
     )
 
