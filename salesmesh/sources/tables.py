@@ -203,12 +203,15 @@ def append_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     )
 
 
-def replace_partitions(df: DataFrame, path: str) -> None:
+def replace_partitions(df: DataFrame, path: str, affected: DataFrame | None = None) -> None:
     """Rewrite only the partitions present in ``df``; the others keep their files.
 
-    The table must be partitioned and hold a single batch (as an overwrite
-    leaves it).  Spark stages the new partition folders and swaps each one
-    in when its job commits.
+    ``affected`` optionally lists partition values (the partition columns
+    only) whose whole new contents are in ``df``; if some of them end up with
+    no rows at all, the table is rewritten in full instead, so that no stale
+    partition survives.  The table must be partitioned and hold a single
+    batch (as an overwrite leaves it); ``df`` must not read the table.  Spark
+    stages the new partition folders and swaps each one in at job commit.
     """
     spark = df.sparkSession
     state = table_state(spark, path)
@@ -220,6 +223,15 @@ def replace_partitions(df: DataFrame, path: str) -> None:
         raise TableError(f"refusing to write {path}: columns differ from the table's")
     _refuse_self_read(df, path)
     keys = state["partition_by"]
+    if affected is not None:
+        emptied = affected.join(df.select(*keys).distinct(), _null_safe(affected, df, keys), "left_anti")
+        if emptied.limit(1).count() > 0:
+            current = read_table(spark, path)
+            kept = current.join(F.broadcast(affected), _null_safe(current, affected, keys), "left_anti")
+            staged = f"{path}.rewrite-{uuid.uuid4().hex}"
+            overwrite_table(kept.unionByName(df), staged, partition_by=keys)
+            overwrite_table(read_table(spark, staged), path, partition_by=keys)
+            return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -233,6 +245,14 @@ def replace_partitions(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     """One row per partition of a partitioned table, with its row count."""
     state = table_state(spark, path)
