@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmesh.operators import approx as A
+from salesmesh.operators import models as M
 from salesmesh.operators import reports as R
-from salesmesh.plans.silver import silver_rows
+from salesmesh.plans.silver import cleaned_rows, silver_rows
 from salesmesh.sources.landed import read_order_lines
 
 
@@ -87,3 +89,27 @@ def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.customer_concentration(_silver(spark, data_dir))
+
+
+def approx_active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_active_customers_by_month(_silver(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_order_value_quantiles(_silver(spark, data_dir))
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_heavy_products(_silver(spark, data_dir))
+
+
+def approx_distinct_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_orders_by_category(cleaned_rows(read_order_lines(spark, data_dir)))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.customer_segments(_silver(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.monthly_revenue_forecast(_silver(spark, data_dir))

@@ -9,8 +9,10 @@ Nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +41,28 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     base = (root or shared_root(spark)).rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base}/{name}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs with pandas functions call this once; the package is zipped on the
+    driver and distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="salesmesh-pkg-"), "salesmesh.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -79,6 +79,14 @@ def _commit(spark: SparkSession, path: str, version: int, entry: dict) -> None:
     out.close()
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path`` (none if it is absent)."""
+    fs, hpath, _ = _jvm_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def table_state(spark: SparkSession, path: str) -> dict | None:
     """Schema, partition columns and visible batch folders of a stored table."""
     commits = _list_commits(spark, path)
