@@ -2,7 +2,6 @@
 
 from salesmesh.functions.dates import date_parts, parse_iso_date, is_bad_date_text
 from salesmesh.functions.numbers import parse_decimal_text, parse_int_text
-from salesmesh.functions.ordering import ascending_nulls_last, descending_key
 
 __all__ = [
     "date_parts",
@@ -10,6 +9,4 @@ __all__ = [
     "is_bad_date_text",
     "parse_decimal_text",
     "parse_int_text",
-    "ascending_nulls_last",
-    "descending_key",
 ]

@@ -11,12 +11,11 @@ import datetime as _dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmesh.functions.dates import parse_iso_date
-from salesmesh.functions.ordering import ascending_nulls_last, descending_key
 from salesmesh.schema import REQUIRED_COLUMNS
 
 
@@ -76,16 +75,27 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def survivor_order(df: DataFrame, keys: Sequence[str], latest: str | None = None) -> list[Column]:
+    """Sort order that puts a key's survivor first: ``latest`` descending, then
+    the remaining columns in table order ascending, NULLs last (Spark orders
+    NaN above every number and strings by code point)."""
+    rest = [c for c in df.columns if c not in keys and c != latest]
+    order = [F.col(latest).desc_nulls_last()] if latest else []
+    return order + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], latest: str | None = None) -> DataFrame:
     """Keep one row per key, choosing the survivor repeatably.
 
     The survivor has the greatest ``latest`` value (if given, NULLs last), then
     the smallest values of the remaining columns in table order, NULLs last,
     strings by code point and NaN above every number.  NULL keys form one key.
+    The result does not depend on how the input is split or ordered.
 
-    This is a single ``min(struct)`` aggregate: Spark combines it map-side, so
-    a hot key is reduced in every task before the shuffle instead of being
-    sorted whole in one task, and the result does not depend on partitioning.
+    Spark plans the ``row_number() = 1`` filter as a window group limit that
+    keeps only the best row per key inside every map task before the
+    shuffle, so a hot key reaches its reducer as at most one row per map
+    task, and all comparisons run in generated sort code.
     """
     keys = list(keys)
     if not keys:
@@ -93,21 +103,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], latest: str | None = None)
     missing = [k for k in keys + ([latest] if latest else []) if k not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    rest = [c for c in df.columns if c not in keys and c != latest]
-    unorderable = [c for c in rest if isinstance(df.schema[c].dataType, T.MapType)]
+    unorderable = [
+        c for c in df.columns if c not in keys and isinstance(df.schema[c].dataType, T.MapType)
+    ]
     if unorderable:
         raise TypeError(f"map columns cannot break ties: {unorderable}")
-    fields: list[Column] = []
-    if latest:
-        fields += [f.alias(f"__latest_{i}") for i, f in enumerate(descending_key(df, latest))]
-    for i, c in enumerate(rest):
-        null_flag, value = ascending_nulls_last(F.col(c))
-        fields += [null_flag.alias(f"__null_{i}"), value.alias(c)]
-    if latest:
-        fields.append(F.col(latest).alias(latest))
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns]
+    window = Window.partitionBy(*keys).orderBy(*survivor_order(df, keys, latest))
+    return (
+        df.withColumn("__survivor", F.row_number().over(window))
+        .where(F.col("__survivor") == 1)
+        .drop("__survivor")
     )
 
 

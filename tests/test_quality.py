@@ -122,3 +122,21 @@ def test_quarantine_plus_survivors_is_the_input(spark, small_dir):
     kept = lines.where(Q.reject_reason().isNull())
     assert rejected.count() + kept.count() == lines.count()
     assert rejected.unionAll(kept).exceptAll(lines).count() == 0
+
+
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
+    lines = read_order_lines(spark, small_dir)
+    plan = _plan(Q.dedup_by_key(lines, ["order_id"], latest="landed_at"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_filters_reach_the_scan(spark, small_dir):
+    from salesmesh.plans.silver import cleaned_rows
+
+    plan = _plan(cleaned_rows(read_order_lines(spark, small_dir)))
+    assert "PushedFilters: [IsNotNull(order_id)" in plan
+    assert "GreaterThan(quantity,0)" in plan
