@@ -37,21 +37,22 @@ def _elements(body: Column) -> tuple[Column, Column]:
     """(records, readable): the body's records as an array of variants, and
     whether the body could be read at all.
 
-    Spark's JSON parser stops after the first complete value, so a body of
-    several one-line objects is recognised as JSON Lines first.
+    Spark's JSON parser stops after the first complete value, so a body that
+    parses as an object but spans several non-blank lines is also tried as
+    JSON Lines; bodies that parse as arrays are never split.
     """
     whole = F.try_parse_json(body)
     as_array = F.try_variant_get(whole, "$", "array<variant>")
     lines = F.filter(F.split(body, "\n"), lambda ln: F.trim(F.regexp_replace(ln, "\r$", "")) != "")
-    per_line = F.transform(lines, lambda ln: F.try_parse_json(ln))
-    lines_ok = (F.size(lines) > 0) & F.forall(
+    maybe_lines = whole.isNull() | (as_array.isNull() & (F.size(lines) > 1))
+    per_line = F.when(maybe_lines, F.transform(lines, lambda ln: F.try_parse_json(ln)))
+    lines_ok = maybe_lines & F.forall(
         per_line, lambda v: v.isNotNull() & _kind(v).startswith("OBJECT")
     )
     records = (
-        F.when(lines_ok & (F.size(lines) > 1), per_line)
-        .when(whole.isNotNull() & as_array.isNotNull(), as_array)
+        F.when(lines_ok, per_line)
+        .when(as_array.isNotNull(), as_array)
         .when(whole.isNotNull(), F.array(whole))
-        .when(lines_ok, per_line)
     )
     return records, whole.isNotNull() | lines_ok
 
