@@ -87,11 +87,23 @@ def _pick_survivor(candidates: pd.DataFrame) -> int:
     return int(ordered.index[0])
 
 
-def _plain(v):
-    """A pandas/numpy scalar as the plain Python value the state store takes."""
+def _plain(v, dtype: T.DataType | None = None):
+    """A pandas/numpy scalar as the plain Python value of ``dtype`` the state store takes.
+
+    pandas turns an integer column holding NULLs into floats, so integer
+    fields are converted back explicitly rather than trusted to the frame.
+    """
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
-    return v.item() if hasattr(v, "item") else v
+    v = v.item() if hasattr(v, "item") else v
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return int(v)
+    if isinstance(dtype, T.DoubleType):
+        return float(v)
+    return v
+
+
+_TYPES = {f.name: f.dataType for f in SURVIVOR_SCHEMA.fields}
 
 
 def _survivor_deltas(dims: list[str]):
@@ -111,9 +123,15 @@ def _survivor_deltas(dims: list[str]):
         rows = []
         if old is not None:
             prev = old.iloc[0]
-            rows.append([_plain(prev[d]) for d in dims] + [-prev["net_revenue"], -1, -int(pd.notna(prev["net_revenue"]))])
-        rows.append([_plain(best[d]) for d in dims] + [best["net_revenue"], 1, int(pd.notna(best["net_revenue"]))])
-        values = [_plain(v) for v in best.tolist()]
+            rows.append(
+                [_plain(prev[d], _TYPES[d]) for d in dims]
+                + [-prev["net_revenue"], -1, -int(pd.notna(prev["net_revenue"]))]
+            )
+        rows.append(
+            [_plain(best[d], _TYPES[d]) for d in dims]
+            + [best["net_revenue"], 1, int(pd.notna(best["net_revenue"]))]
+        )
+        values = [_plain(best[c], _TYPES[c]) for c in SURVIVOR_COLUMNS]
         values[SURVIVOR_COLUMNS.index("landed_at")] = best["landed_at"].to_pydatetime()
         state.update(tuple(values))
         yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_valued"], dtype=object)

@@ -104,3 +104,22 @@ def test_bronze_stream_exactly_once(spark):
     out = spark.read.parquet(sink)
     assert sorted((r["file_name"], r["line_no"]) for r in out.collect()) == [("a.csv", 2), ("b.csv", 2)]
     assert out.where(F.col("ingestion_timestamp").isNull()).count() == 0
+
+
+def test_retraction_keeps_its_month_when_versions_mix_null_dates(spark):
+    # Made-up order: first landing mixes a dated and an undated version, the
+    # dated one wins; a later landing replaces it with another dated version.
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    first = [
+        ("o1", "2023-12-19", "c", "p", "n", "Apparel", 4, 74.17, 0.05, "East", "f1", t1),
+        ("o1", " 2023-12-19", "c", "p", "n", "Books", 1, 29.72, 0.0, "East", "f1", t1),
+    ]
+    second = [("o1", "2023-12-19", "c", "p", "n", "Apparel", 3, 15.78, 0.05, "East", "f2", t2)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{root}/landing"
+    _land(spark, spark.createDataFrame(first, ORDER_LINES_SCHEMA), landing, "a")
+    run_to_end(start_totals_stream(landed_stream(spark, landing, ORDER_LINES_SCHEMA), "category", f"{root}/t", f"{root}/ck"))
+    _land(spark, spark.createDataFrame(second, ORDER_LINES_SCHEMA), landing, "b")
+    run_to_end(start_totals_stream(landed_stream(spark, landing, ORDER_LINES_SCHEMA), "category", f"{root}/t", f"{root}/ck"))
+    got = [tuple(r) for r in current_totals(spark, f"{root}/t", "category").collect()]
+    assert len(got) == 1 and got[0][:3] == (2023, 12, "Apparel") and got[0][4] == 1
