@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import Window
+
+from salesmesh.operators import reports as R
 from salesmesh.operators import reports_sql as S
 from salesmesh.plans import report_jobs as J
 from salesmesh.plans.silver import silver_rows
@@ -43,3 +46,39 @@ def test_ordered_report_matches_sql(spark, data_dir, name):
     df = getattr(J, name)(spark, data_dir)
     sql = getattr(S, name.upper() + "_SQL") + " ORDER BY position"
     assert_matches_sql(df, sql, data_dir, ordered=True)
+
+
+def test_rank_keeps_ties_and_large_cuts(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up product totals: revenues 9, 7, 7, 1 and a long tail.
+    base = [("a", 9.0), ("b", 7.0), ("c", 7.0), ("d", 1.0)]
+    totals = spark.createDataFrame(base, "product_id string, total_net_revenue double")
+    got = sorted((r["product_id"], r["rank"]) for r in R.rank_top(totals, 2).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 2)]
+    tail = spark.range(3000).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("product_id"),
+        (F.col("id") % 1200).cast("double").alias("total_net_revenue"),
+    )
+    big = {r["product_id"]: r["rank"] for r in R.rank_top(tail, 1500).collect()}
+    exact = {
+        r["product_id"]: r["rank"]
+        for r in tail.withColumn(
+            "rank", F.rank().over(Window.orderBy(F.col("total_net_revenue").desc()))
+        ).where("rank <= 1500").collect()
+    }
+    assert big == exact
+    assert R.rank_top(totals, 0).count() == 0
+
+
+def test_top_customers_cut_ties_by_id(spark):
+    # Made-up customer summaries with a tie at the cut.
+    rows = [(f"c{i:02d}", 1, float(100 - i), 1.0, None, None) for i in range(19)]
+    rows += [("c98", 1, 5.0, 1.0, None, None), ("c97", 1, 5.0, 1.0, None, None)]
+    df = spark.createDataFrame(
+        rows,
+        "customer_id string, total_orders long, total_net_revenue double, avg_order_value double, "
+        "first_order_date date, last_order_date date",
+    )
+    out = R.top_customers(df, 20).collect()
+    assert len(out) == 20 and out[-1]["customer_id"] == "c97"

@@ -36,6 +36,7 @@ def _lines(spark, texts, first_line=1):
 
 
 def test_csv_fields_bind_by_position(spark):
+    # Made-up export lines for the test, each with a different defect.
     header = "order_id,order_date,customer_id,product_id,product_name,category,quantity,unit_price,discount,region"
     texts = [
         header,
@@ -64,6 +65,7 @@ def test_csv_fields_bind_by_position(spark):
 
 
 def test_header_check_ignores_bom_and_carriage_return(spark):
+    # Made-up first lines of four exports.
     header = "order_id,order_date,customer_id,product_id,product_name,category,quantity,unit_price,discount,region"
     rows = [
         ("a.csv", 1, "﻿" + header + "\r", None),
@@ -103,3 +105,24 @@ def test_json_scan_infers_schema(spark, small_dir):
     out = json_text.json_scan(read_json_files(spark, small_dir))
     assert "order_id" in out.columns and out.columns == sorted(out.columns[:-1]) + ["_corrupt_record"]
     assert out.where("order_id IS NOT NULL").count() > 0
+
+
+def test_file_readers_bind_by_position_and_read_json_lines(spark, tmp_path):
+    # Made-up export files for the test.
+    csv_path = tmp_path / "orders.csv"
+    csv_path.write_text(
+        "ORDER_ID,whatever,c,p,n,k,q,u,d,r\n"
+        'o1,2024-01-01,c1,p1,"Kettle, steel",Kitchen,two,9.5,,North\n'
+        "o2,2024-01-02,c2,p2,Mug,Kitchen,3\n"
+    )
+    rows = {r["order_id"]: r for r in csv_text.read_csv(spark, str(csv_path)).collect()}
+    assert rows["o1"]["product_name"] == "Kettle, steel" and rows["o1"]["quantity"] is None
+    assert rows["o2"]["quantity"] == 3 and rows["o2"]["region"] is None
+    with pytest.raises(Exception):
+        csv_text.read_csv(spark, str(csv_path), check_header=True).collect()
+    array_path = tmp_path / "a.json"
+    array_path.write_text('[{"order_id": "A", "quantity": 1},\n {"order_id": "B", "quantity": 2}]')
+    assert json_text.read_json(spark, str(array_path)).count() == 2
+    lines_path = tmp_path / "l.json"
+    lines_path.write_text('{"order_id": "C"}\n{"order_id": "D"}\n')
+    assert json_text.read_json(spark, str(lines_path), multi_line=False).count() == 2

@@ -30,6 +30,7 @@ def _land(spark, df, landing, name):
 
 
 def _line(oid, landed, region="North", qty=1, price=10.0, date="2024-01-01"):
+    """A made-up landed order line for the streaming tests."""
     return (oid, date, "c", "p", "n", "k", qty, price, 0.1, region, "f", landed)
 
 

@@ -142,6 +142,7 @@ def test_silver_build_stores_agreeing_tables(spark, small_dir):
 
 
 def _line(oid, date, landed, qty=1, region="North", source="f"):
+    """A made-up landed order line for the merge tests."""
     return (oid, date, "c1", "p1", "n", "k", qty, 10.0, 0.0, region, source, landed)
 
 
