@@ -33,33 +33,39 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _elements(body: Column) -> tuple[Column, Column]:
-    """(records, readable): the body's records as an array of variants, and
-    whether the body could be read at all.
+def _parse_bodies(files: DataFrame) -> DataFrame:
+    """Add ``_records`` (the body's records as variants) and ``_ok`` (readable).
 
-    Spark's JSON parser stops after the first complete value, so a body that
-    parses as an object but spans several non-blank lines is also tried as
-    JSON Lines; bodies that parse as arrays are never split.
+    Each body is parsed once, in its own projection: Spark's JSON parser
+    stops after the first complete value, so a body that parses as an
+    object but spans several non-blank lines is also tried as JSON Lines;
+    bodies that parse as arrays are never split.
     """
-    whole = F.try_parse_json(body)
-    as_array = F.try_variant_get(whole, "$", "array<variant>")
-    lines = F.filter(F.split(body, "\n"), lambda ln: F.trim(F.regexp_replace(ln, "\r$", "")) != "")
-    maybe_lines = whole.isNull() | (as_array.isNull() & (F.size(lines) > 1))
-    per_line = F.when(maybe_lines, F.transform(lines, lambda ln: F.try_parse_json(ln)))
-    lines_ok = maybe_lines & F.forall(
-        per_line, lambda v: v.isNotNull() & _kind(v).startswith("OBJECT")
+    whole = files.withColumn("_whole", F.try_parse_json(F.col("body")))
+    shaped = whole.withColumns(
+        {
+            "_array": F.try_variant_get(F.col("_whole"), "$", "array<variant>"),
+            "_lines": F.filter(
+                F.split(F.col("body"), "\n"),
+                lambda ln: F.trim(F.regexp_replace(ln, "\r$", "")) != "",
+            ),
+        }
     )
-    records = (
-        F.when(lines_ok, per_line)
-        .when(as_array.isNotNull(), as_array)
-        .when(whole.isNotNull(), F.array(whole))
+    maybe_lines = F.col("_whole").isNull() | (F.col("_array").isNull() & (F.size("_lines") > 1))
+    split = shaped.withColumn(
+        "_per_line", F.when(maybe_lines, F.transform("_lines", lambda ln: F.try_parse_json(ln)))
+    )
+    lines_ok = F.coalesce(
+        F.forall("_per_line", lambda v: v.isNotNull() & _kind(v).startswith("OBJECT")), F.lit(False)
+    )
+    return split.withColumn("_lines_ok", lines_ok).select(
+        *files.columns,
+        F.when(F.col("_lines_ok"), F.col("_per_line"))
+        .when(F.col("_array").isNotNull(), F.col("_array"))
+        .when(F.col("_whole").isNotNull(), F.array(F.col("_whole")))
+        .alias("_records"),
+        (F.col("_whole").isNotNull() | F.col("_lines_ok")).alias("_ok"),
     )
-    return records, whole.isNotNull() | lines_ok
-
-
-def readable_json(body: Column) -> Column:
-    """True when the body is one JSON value or JSON objects one per line."""
-    return _elements(body)[1]
 
 
 def _field(record: Column, name: str) -> Column:
@@ -96,38 +102,31 @@ def json_orders_scan(files: DataFrame) -> DataFrame:
     object in the body) and ``corrupt_record`` (the whole body, on the single
     row of an unreadable body; NULL otherwise).
     """
-    records, readable = _elements(F.col("body"))
-    staged = files.select("file_name", "body", records.alias("_records"), readable.alias("_ok"))
-    good = staged.where("_ok").select(
-        "file_name", F.posexplode("_records").alias("_pos", "_rec")
+    staged = _parse_bodies(files.select("file_name", "body"))
+    # An unreadable body becomes one record with no fields, marked by its text.
+    records = F.when(F.col("_ok"), F.col("_records")).otherwise(
+        F.array(F.lit(None).cast("variant"))
+    )
+    exploded = staged.select(
+        "file_name",
+        F.when(~F.col("_ok"), F.col("body")).alias("corrupt_record"),
+        F.posexplode(records).alias("_pos", "_rec"),
     )
     fields = {c: _text(F.col("_rec"), c) for c in TEXT_COLUMNS}
     fields["quantity"] = _quantity(F.col("_rec"))
     fields["unit_price"] = _number(F.col("_rec"), "unit_price")
     fields["discount"] = _number(F.col("_rec"), "discount")
-    rows = good.select(
+    return exploded.select(
         *[fields[c].alias(c) for c in SALES_COLUMNS],
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("element"),
-        F.lit(None).cast("string").alias("corrupt_record"),
-    )
-    bad = staged.where(~F.col("_ok")).select(
-        *[F.lit(None).cast(t).alias(c) for c, t in _sales_types()],
-        "file_name",
-        F.lit(1).alias("element"),
-        F.col("body").alias("corrupt_record"),
+        "corrupt_record",
     )
-    return rows.unionByName(bad)
-
-
-def _sales_types() -> list[tuple[str, str]]:
-    kinds = {"quantity": "int", "unit_price": "double", "discount": "double"}
-    return [(c, kinds.get(c, "string")) for c in SALES_COLUMNS]
 
 
 def json_corrupt_files(files: DataFrame) -> DataFrame:
     """Export bodies that cannot be read as JSON at all, with their length in characters."""
-    return files.where(~readable_json(F.col("body"))).select(
+    return _parse_bodies(files.select("file_name", "landed_at", "body")).where(~F.col("_ok")).select(
         "file_name", "landed_at", F.length("body").cast("int").alias("body_chars")
     )
 
@@ -203,5 +202,4 @@ __all__ = [
     "json_corrupt_files",
     "json_scan",
     "read_json",
-    "readable_json",
 ]

@@ -23,9 +23,11 @@ def daily_revenue_stream(order_lines: DataFrame, lateness: str = "30 days") -> D
         .where(F.col("order_date").isNotNull())
         .withColumn("event_time", F.col("order_date").cast("timestamp"))
     )
+    # Each event time is a day's midnight in the session time zone, so grouping
+    # by it keeps whole calendar days whatever that zone is.
     return (
         dated.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("day"))
+        .groupBy("event_time")
         .agg(F.sum("net_revenue").alias("net_revenue"), F.count(F.lit(1)).alias("lines"))
-        .select(F.to_date(F.col("day.start")).alias("order_date"), "net_revenue", "lines")
+        .select(F.to_date("event_time").alias("order_date"), "net_revenue", "lines")
     )

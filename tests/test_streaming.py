@@ -82,11 +82,25 @@ def test_quarantine_stream_writes_each_rejected_line_once(spark):
     assert_rows_equal(got, [tuple(x) for x in Q.reject_quarantine(allrows).collect()])
 
 
-def test_daily_stream_closes_days(spark):
-    root, _ = _run_in_two_steps(
-        spark, lambda s, r: start_file_sink(daily_revenue_stream(s, "0 days"), f"{r}/d", f"{r}/ck")
-    )
-    assert spark.read.parquet(f"{root}/d").count() >= 0
+def test_daily_stream_closes_days_and_drops_late_lines(spark):
+    # Made-up lines: days 1..3 land in order, then a line for day 1 lands after
+    # the watermark (latest day seen minus one day) has passed it.
+    t = dt.datetime(2024, 2, 1)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, sink, ck = f"{root}/landing", f"{root}/d", f"{root}/ck"
+    steps = [
+        [_line("a", t, date="2024-01-01"), _line("b", t, date="2024-01-01")],
+        [_line("c", t, date="2024-01-02")],
+        [_line("d", t, date="2024-01-04")],
+        [_line("e", t, date="2024-01-01"), _line("f", t, date="2024-01-05")],
+        [_line("g", t, date="2024-01-09")],
+    ]
+    for i, rows in enumerate(steps):
+        _land(spark, spark.createDataFrame(rows, ORDER_LINES_SCHEMA), landing, f"s{i}")
+        stream = landed_stream(spark, landing, ORDER_LINES_SCHEMA)
+        run_to_end(start_file_sink(daily_revenue_stream(stream, "1 day"), sink, ck))
+    out = {str(r["order_date"]): r["lines"] for r in spark.read.parquet(sink).collect()}
+    assert out["2024-01-01"] == 2 and out["2024-01-02"] == 1 and out["2024-01-04"] == 1
 
 
 def test_bronze_stream_exactly_once(spark):

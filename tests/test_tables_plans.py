@@ -186,3 +186,14 @@ def test_replay_by_landing_day_resumes(spark):
     assert len(first) == 2 and len(rest) == 1
     assert incremental.replay_by_landing_day(lines, silver, progress) == []
     assert _same(read_table(spark, silver), silver_rows(lines).select(*SILVER_COLUMNS))
+
+
+def test_month_filter_prunes_stored_partitions(spark, small_dir):
+    silver = silver_rows(read_order_lines(spark, small_dir)).select(*SILVER_COLUMNS)
+    path = os.path.join(_dir(), "silver")
+    overwrite_table(silver, path, partition_by=["year", "month"])
+    df = read_table(spark, path).where("year = 2023 AND month = 11").select("order_id", "net_revenue")
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
+    assert "ReadSchema: struct<order_id:string,net_revenue:double>" in plan
+    assert df.count() == silver.where("year = 2023 AND month = 11").count()
