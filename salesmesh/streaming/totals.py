@@ -107,32 +107,41 @@ _TYPES = {f.name: f.dataType for f in SURVIVOR_SCHEMA.fields}
 
 
 def _survivor_deltas(dims: list[str]):
+    def contribution(row, sign: int) -> list:
+        net = row["net_revenue"]
+        return [_plain(row[d], _TYPES[d]) for d in dims] + [
+            None if pd.isna(net) else sign * float(net),
+            sign,
+            sign * int(pd.notna(net)),
+        ]
+
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)[SURVIVOR_COLUMNS]
-        old = None
-        if state.exists:
-            old = pd.DataFrame([list(state.get)], columns=SURVIVOR_COLUMNS)
-            candidates = pd.concat([old, new], ignore_index=True)
-        else:
-            candidates = new
-        candidates["landed_at"] = pd.to_datetime(candidates["landed_at"])
-        winner = _pick_survivor(candidates)
-        if old is not None and winner == 0:
+        # Rows arrive in Arrow-sized chunks; only the running survivor is
+        # kept, so even an order id with a huge share of a batch needs
+        # memory for one chunk, not for all its rows.  The running survivor
+        # sits first among the candidates, so it keeps its place on ties.
+        old = pd.DataFrame([list(state.get)], columns=SURVIVOR_COLUMNS) if state.exists else None
+        best, changed = old, False
+        for chunk in batches:
+            chunk = chunk[SURVIVOR_COLUMNS]
+            if len(chunk) == 0:
+                continue
+            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            candidates = candidates.reset_index(drop=True)
+            if len(candidates) == 1:
+                winner = 0
+            else:
+                candidates["landed_at"] = pd.to_datetime(candidates["landed_at"])
+                winner = _pick_survivor(candidates)
+            if best is None or winner != 0:
+                best, changed = candidates.iloc[[winner]].reset_index(drop=True), True
+        if not changed:
             return
-        best = candidates.iloc[winner]
-        rows = []
-        if old is not None:
-            prev = old.iloc[0]
-            rows.append(
-                [_plain(prev[d], _TYPES[d]) for d in dims]
-                + [-prev["net_revenue"], -1, -int(pd.notna(prev["net_revenue"]))]
-            )
-        rows.append(
-            [_plain(best[d], _TYPES[d]) for d in dims]
-            + [best["net_revenue"], 1, int(pd.notna(best["net_revenue"]))]
-        )
-        values = [_plain(best[c], _TYPES[c]) for c in SURVIVOR_COLUMNS]
-        values[SURVIVOR_COLUMNS.index("landed_at")] = best["landed_at"].to_pydatetime()
+        top = best.iloc[0]
+        rows = [contribution(old.iloc[0], -1)] if old is not None else []
+        rows.append(contribution(top, 1))
+        values = [_plain(top[c], _TYPES[c]) for c in SURVIVOR_COLUMNS]
+        values[SURVIVOR_COLUMNS.index("landed_at")] = pd.Timestamp(top["landed_at"]).to_pydatetime()
         state.update(tuple(values))
         yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_valued"], dtype=object)
 

@@ -138,3 +138,25 @@ def test_retraction_keeps_its_month_when_versions_mix_null_dates(spark):
     run_to_end(start_totals_stream(landed_stream(spark, landing, ORDER_LINES_SCHEMA), "category", f"{root}/t", f"{root}/ck"))
     got = [tuple(r) for r in current_totals(spark, f"{root}/t", "category").collect()]
     assert len(got) == 1 and got[0][:3] == (2023, 12, "Apparel") and got[0][4] == 1
+
+
+def test_survivor_is_found_across_small_arrow_chunks(spark):
+    # Made-up hot order: forty versions of one order id in one micro-batch,
+    # delivered to the state function three rows at a time.
+    rows = [
+        ("hot", "2024-01-01", "c", "p", "n", "k", q, 10.0, 0.0, f"r{q % 7}", "f", dt.datetime(2024, 1, 1 + q % 5))
+        for q in range(1, 41)
+    ]
+    lines = spark.createDataFrame(rows, ORDER_LINES_SCHEMA)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, lines, f"{root}/landing", "a")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        stream = landed_stream(spark, f"{root}/landing", ORDER_LINES_SCHEMA)
+        run_to_end(start_totals_stream(stream, "region", f"{root}/t", f"{root}/ck"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    got = [tuple(r) for r in current_totals(spark, f"{root}/t", "region").collect()]
+    want = [tuple(r) for r in R.sales_by_region(silver_rows(lines)).collect()]
+    assert_rows_equal(got, want)
