@@ -197,3 +197,19 @@ def test_month_filter_prunes_stored_partitions(spark, small_dir):
     assert "PartitionFilters: [isnotnull(year" in plan and "(month" in plan
     assert "ReadSchema: struct<order_id:string,net_revenue:double>" in plan
     assert df.count() == silver.where("year = 2023 AND month = 11").count()
+
+
+def test_bronze_json_quarantines_unreadable_files(spark):
+    # Made-up export bodies: one readable array, one cut off.
+    rows = [
+        ("a.json", None, '[{"order_id": "A", "order_date": "2024-01-01", "customer_id": "c", '
+                         '"product_id": "p", "quantity": "2", "unit_price": 3.5}, {"order_id": "B"}]'),
+        ("b.json", None, '[{"order_id": "C", "quan'),
+    ]
+    files = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, body string")
+    root = _dir()
+    counts = bronze.load_bronze_json(files, f"{root}/sales", f"{root}/quarantine")
+    assert counts == {"parsed": 2, "kept": 1}
+    sales = read_table(spark, f"{root}/sales").collect()
+    assert [(r["order_id"], r["quantity"], r["file_name"]) for r in sales] == [("A", 2, "a.json")]
+    assert [r["file_name"] for r in read_table(spark, f"{root}/quarantine").collect()] == ["b.json"]
