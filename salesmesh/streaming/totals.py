@@ -76,15 +76,20 @@ def _delta_schema(dims: list[T.StructField]) -> T.StructType:
     )
 
 
-def _pick_survivor(candidates: pd.DataFrame) -> int:
-    """Position of the winning row: latest landed_at, then smallest values, NULLs last."""
-    ordered = candidates.sort_values(
-        by=["landed_at"] + TIE_BREAK,
-        ascending=[False] + [True] * len(TIE_BREAK),
-        na_position="last",
-        kind="mergesort",
-    )
-    return int(ordered.index[0])
+def _ascending(v) -> tuple:
+    """Sort key of one value: ascending, NaN above every number, NULL last."""
+    if v is None or v is pd.NaT:
+        return (2, 0)
+    if isinstance(v, float) and v != v:
+        return (1, 0)
+    return (0, v)
+
+
+def _rank(row: tuple) -> tuple:
+    """Smaller is better: latest landed_at, then the smallest remaining values."""
+    landed = row[_INDEX["landed_at"]]
+    first = (1, 0) if landed is None or landed is pd.NaT else (0, -pd.Timestamp(landed).value)
+    return (first,) + tuple(_ascending(row[_INDEX[c]]) for c in TIE_BREAK)
 
 
 def _plain(v, dtype: T.DataType | None = None):
@@ -104,44 +109,38 @@ def _plain(v, dtype: T.DataType | None = None):
 
 
 _TYPES = {f.name: f.dataType for f in SURVIVOR_SCHEMA.fields}
+_INDEX = {c: i for i, c in enumerate(SURVIVOR_COLUMNS)}
 
 
 def _survivor_deltas(dims: list[str]):
-    def contribution(row, sign: int) -> list:
-        net = row["net_revenue"]
-        return [_plain(row[d], _TYPES[d]) for d in dims] + [
-            None if pd.isna(net) else sign * float(net),
+    def contribution(row: tuple, sign: int) -> list:
+        net = row[_INDEX["net_revenue"]]
+        valued = net is not None and net == net
+        return [_plain(row[_INDEX[d]], _TYPES[d]) for d in dims] + [
+            sign * float(net) if valued else None,
             sign,
-            sign * int(pd.notna(net)),
+            sign * int(valued),
         ]
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Rows arrive in Arrow-sized chunks; only the running survivor is
-        # kept, so even an order id with a huge share of a batch needs
-        # memory for one chunk, not for all its rows.  The running survivor
-        # sits first among the candidates, so it keeps its place on ties.
-        old = pd.DataFrame([list(state.get)], columns=SURVIVOR_COLUMNS) if state.exists else None
-        best, changed = old, False
+        # Rows arrive in Arrow-sized chunks and only the running survivor is
+        # kept, so even an order id with a huge share of a batch needs memory
+        # for one chunk.  The stored survivor is compared first and keeps its
+        # place on ties, as a stable sort would.
+        old = tuple(state.get) if state.exists else None
+        best, best_rank, changed = old, (_rank(old) if old is not None else None), False
         for chunk in batches:
-            chunk = chunk[SURVIVOR_COLUMNS]
-            if len(chunk) == 0:
-                continue
-            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            candidates = candidates.reset_index(drop=True)
-            if len(candidates) == 1:
-                winner = 0
-            else:
-                candidates["landed_at"] = pd.to_datetime(candidates["landed_at"])
-                winner = _pick_survivor(candidates)
-            if best is None or winner != 0:
-                best, changed = candidates.iloc[[winner]].reset_index(drop=True), True
+            for row in chunk[SURVIVOR_COLUMNS].itertuples(index=False, name=None):
+                rank = _rank(row)
+                if best is None or rank < best_rank:
+                    best, best_rank, changed = row, rank, True
         if not changed:
             return
-        top = best.iloc[0]
-        rows = [contribution(old.iloc[0], -1)] if old is not None else []
-        rows.append(contribution(top, 1))
-        values = [_plain(top[c], _TYPES[c]) for c in SURVIVOR_COLUMNS]
-        values[SURVIVOR_COLUMNS.index("landed_at")] = pd.Timestamp(top["landed_at"]).to_pydatetime()
+        rows = [contribution(old, -1)] if old is not None else []
+        rows.append(contribution(best, 1))
+        values = [_plain(v, _TYPES[c]) for c, v in zip(SURVIVOR_COLUMNS, best)]
+        landed = best[_INDEX["landed_at"]]
+        values[_INDEX["landed_at"]] = pd.Timestamp(landed).to_pydatetime()
         state.update(tuple(values))
         yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_valued"], dtype=object)
 
