@@ -274,5 +274,5 @@ def customer_concentration(silver: DataFrame, sizes: tuple[int, ...] = (1, 10, 1
         sums.selectExpr(f"stack({len(sizes)}, {stacked}) as (top_n, top_revenue)")
         .withColumn("top_n", F.col("top_n").cast("int"))
         .withColumn("top_revenue", F.coalesce(F.col("top_revenue"), F.lit(0.0)))
-        .withColumn("share", F.col("top_revenue") / total)
+        .withColumn("share", F.try_divide(F.col("top_revenue"), total))
     )

@@ -20,96 +20,120 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, order count and average per year, month and category."""
     return R.sales_by_category(_silver(spark, data_dir))
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, order count and average per region over all time."""
     return R.sales_by_region(_silver(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, net revenue, average order value, first and last order date."""
     return R.customer_summary(_silver(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue per calendar month, summed from the category aggregate."""
     return R.monthly_revenue(R.sales_by_category(_silver(spark, data_dir)))
 
 
 def monthly_revenue_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend in chronological order, with positions."""
     return R.monthly_revenue_ordered(monthly_revenue(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in the top ten by net revenue, keeping every tie."""
     return R.top_products(_silver(spark, data_dir), 10)
 
 
 def top_products_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-product list ordered by rank for display."""
     return R.top_products_ordered(top_products(spark, data_dir))
 
 
 def region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region by net revenue, highest first."""
     return R.region_ranking(sales_by_region(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the twenty customers with the highest net revenue."""
     return R.top_customers(customer_summary(spark, data_dir), 20)
 
 
 def region_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue and order count per region and calendar month."""
     return R.region_monthly_revenue(_silver(spark, data_dir))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net revenue and order count per order day."""
     return R.daily_revenue(_silver(spark, data_dir))
 
 
 def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What discounts cost per category and year."""
     return R.discount_by_category(_silver(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five products by net revenue in each category, keeping ties."""
     return R.top_products_per_category(_silver(spark, data_dir), 5)
 
 
 def top_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest net revenue in each region."""
     return R.top_customers_per_region(_silver(spark, data_dir), 10)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first order, with lifetime revenue."""
     return R.customer_cohorts(_silver(spark, data_dir))
 
 
 def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct buying customers, lines and revenue per month."""
     return R.active_customers_by_month(_silver(spark, data_dir))
 
 
 def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, net revenue and orders per product id and month."""
     return R.product_monthly_revenue(_silver(spark, data_dir))
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all net revenue taken by the largest 1, 10, 100 and 1000 customers."""
     return R.customer_concentration(_silver(spark, data_dir))
 
 
 def approx_active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog)."""
     return A.approx_active_customers_by_month(_silver(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of line net revenue per region."""
     return A.approx_order_value_quantiles(_silver(spark, data_dir))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products selling at least one percent of all units, estimated in one pass."""
     return A.approx_heavy_products(_silver(spark, data_dir))
 
 
 def approx_distinct_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct orders per category among cleaned lines."""
     return A.approx_distinct_orders_by_category(cleaned_rows(read_order_lines(spark, data_dir)))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered into segments by recency, frequency and spend."""
     return M.customer_segments(_silver(spark, data_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next three months of net revenue per region from a fitted trend."""
     return M.monthly_revenue_forecast(_silver(spark, data_dir))

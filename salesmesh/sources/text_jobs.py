@@ -11,6 +11,7 @@ from salesmesh.sources.tables import overwrite_table, read_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV data lines in the sales schema, bound by position."""
     return csv_text.csv_scan(read_csv_lines(spark, data_dir))
 
 
@@ -22,16 +23,20 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports whose first line is not the expected header."""
     return csv_text.csv_header_mismatch(read_csv_lines(spark, data_dir))
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON export bodies read with a schema inferred from the data."""
     return json_text.json_scan(read_json_files(spark, data_dir))
 
 
 def json_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order object of the JSON exports, in the sales schema."""
     return json_text.json_orders_scan(read_json_files(spark, data_dir))
 
 
 def json_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON exports whose body cannot be read as JSON."""
     return json_text.json_corrupt_files(read_json_files(spark, data_dir))

@@ -234,5 +234,5 @@ def current_totals(spark: SparkSession, root: str, grain: str) -> DataFrame:
         *dims,
         F.col("revenue").alias("total_net_revenue"),
         F.col("orders").alias("total_orders"),
-        (F.col("revenue") / F.col("valued")).alias("avg_net_revenue"),
+        F.try_divide(F.col("revenue"), F.col("valued")).alias("avg_net_revenue"),
     )
