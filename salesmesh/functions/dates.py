@@ -12,17 +12,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_iso_date(c, strict: bool = False) -> Column:
+def parse_iso_date(c, strict: bool = False, date_format: str = "yyyy-MM-dd") -> Column:
     """Parse text that is exactly ``yyyy-MM-dd`` and names a real day.
 
     Anything else (unpadded parts, times, other layouts, spaces, words,
     impossible days such as ``2023-02-30``) becomes NULL, whatever the
     session's ANSI setting.  With ``strict=True`` a non-NULL text that does
-    not parse raises an error instead.
+    not parse raises an error instead.  Another ``date_format`` (a Spark
+    datetime pattern) parses with that pattern alone.
     """
     c = _col(c)
-    shaped = (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN)
-    parsed = F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+    if date_format == "yyyy-MM-dd":
+        shaped = (F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN)
+        parsed = F.when(shaped, F.try_to_date(c, date_format))
+    else:
+        parsed = F.try_to_date(c, date_format)
     if strict:
         return F.when(
             c.isNotNull() & parsed.isNull(),

@@ -38,16 +38,17 @@ def positive_quantity_and_price() -> Column:
     return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
 
-def clean_sales(df: DataFrame, strict_dates: bool = False) -> DataFrame:
+def clean_sales(df: DataFrame, strict_dates: bool = False, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Parse ``order_date`` strictly as ``yyyy-MM-dd``, default a NULL discount to
     0.0, and keep rows with positive quantity and price.
 
     A malformed date becomes NULL and its row is kept (``strict_dates=True``
-    raises instead).  Discounts outside 0..1 are left as they are.
+    raises instead; ``date_format`` names another layout).  Discounts
+    outside 0..1 are left as they are.
     """
     return df.withColumns(
         {
-            "order_date": parse_iso_date("order_date", strict=strict_dates),
+            "order_date": parse_iso_date("order_date", strict=strict_dates, date_format=date_format),
             "discount": F.coalesce(F.col("discount"), F.lit(0.0)),
         }
     ).where(positive_quantity_and_price())

@@ -19,36 +19,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def total_net_revenue() -> Column:
-    return F.sum("net_revenue").alias("total_net_revenue")
+def _money_sum(scale: int | None) -> Column:
+    if scale is None:
+        return F.sum("net_revenue")
+    return F.sum(F.col("net_revenue").cast(f"decimal(38,{scale})")).cast("double")
+
+
+def total_net_revenue(money_scale: int | None = None) -> Column:
+    """Sum of net revenue: plain doubles, or with ``money_scale`` digits summed
+    as decimals so the total does not depend on row order (NaN and infinite
+    values then become NULL)."""
+    return _money_sum(money_scale).alias("total_net_revenue")
 
 
 def total_orders() -> Column:
     return F.count("order_id").alias("total_orders")
 
 
-def avg_net_revenue(name: str = "avg_net_revenue") -> Column:
-    return F.avg("net_revenue").alias(name)
+def avg_net_revenue(name: str = "avg_net_revenue", money_scale: int | None = None) -> Column:
+    if money_scale is None:
+        return F.avg("net_revenue").alias(name)
+    return F.try_divide(_money_sum(money_scale), F.count("net_revenue")).alias(name)
 
 
-def sales_by_category(silver: DataFrame) -> DataFrame:
+def sales_by_category(silver: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Per year, month and category: total net revenue, order count and average."""
     return silver.groupBy("year", "month", "category").agg(
-        total_net_revenue(), total_orders(), avg_net_revenue()
+        total_net_revenue(money_scale), total_orders(), avg_net_revenue(money_scale=money_scale)
     )
 
 
-def sales_by_region(silver: DataFrame) -> DataFrame:
+def sales_by_region(silver: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Per region over all time: total net revenue, order count and average."""
-    return silver.groupBy("region").agg(total_net_revenue(), total_orders(), avg_net_revenue())
+    return silver.groupBy("region").agg(
+        total_net_revenue(money_scale), total_orders(), avg_net_revenue(money_scale=money_scale)
+    )
 
 
-def customer_summary(silver: DataFrame) -> DataFrame:
+def customer_summary(silver: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Per customer: order count, net revenue, average order value, first and last order date."""
     return silver.groupBy("customer_id").agg(
         total_orders(),
-        total_net_revenue(),
-        avg_net_revenue("avg_order_value"),
+        total_net_revenue(money_scale),
+        avg_net_revenue("avg_order_value", money_scale),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )

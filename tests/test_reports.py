@@ -82,3 +82,24 @@ def test_top_customers_cut_ties_by_id(spark):
     )
     out = R.top_customers(df, 20).collect()
     assert len(out) == 20 and out[-1]["customer_id"] == "c97"
+
+
+def test_decimal_money_sums_are_order_free(spark, small_dir):
+    silver = J._silver(spark, small_dir)
+    a = {r["region"]: r["total_net_revenue"] for r in R.sales_by_region(silver, money_scale=4).collect()}
+    b = {
+        r["region"]: r["total_net_revenue"]
+        for r in R.sales_by_region(silver.repartition(7, "order_id"), money_scale=4).collect()
+    }
+    assert a == b
+    plain = {r["region"]: r["total_net_revenue"] for r in R.sales_by_region(silver).collect()}
+    assert all(abs(a[k] - plain[k]) <= 1e-3 * len(plain) + 1e-6 * abs(plain[k]) for k in plain)
+
+
+def test_other_date_layouts(spark):
+    from salesmesh.functions.dates import parse_iso_date
+
+    # Made-up date texts.
+    df = spark.createDataFrame([("07/03/2023",), ("2023-03-07",)], "d string")
+    out = [r[0] for r in df.select(parse_iso_date("d", date_format="dd/MM/yyyy")).collect()]
+    assert str(out[0]) == "2023-03-07" and out[1] is None
