@@ -103,3 +103,34 @@ def test_other_date_layouts(spark):
     df = spark.createDataFrame([("07/03/2023",), ("2023-03-07",)], "d string")
     out = [r[0] for r in df.select(parse_iso_date("d", date_format="dd/MM/yyyy")).collect()]
     assert str(out[0]) == "2023-03-07" and out[1] is None
+
+
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_ranked_lists_trim_each_task_before_the_global_exchange(spark, small_dir):
+    silver = J._silver(spark, small_dir)
+    top = _plan(R.top_products(silver, 10))
+    assert "WindowGroupLimit" in top and "Partial" in top
+    per_region = _plan(R.top_customers_per_region(silver, 10))
+    assert per_region.count("WindowGroupLimit") >= 2
+    assert "TakeOrderedAndProject" in _plan(R.top_customers(R.customer_summary(silver), 20))
+
+
+def test_hot_customer_is_combined_map_side(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up silver rows: one reseller account holds a third of all lines.
+    base = spark.range(30000).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("CU-hot"))
+        .otherwise(F.concat(F.lit("CU-"), (F.col("id") % 500).cast("string")))
+        .alias("customer_id"),
+        F.lit(2.0).alias("net_revenue"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 90).cast("int")).alias("order_date"),
+    ).repartition(6)
+    summary = R.customer_summary(base)
+    assert "partial_sum" in _plan(summary)
+    hot = summary.where("customer_id = 'CU-hot'").first()
+    assert hot["total_orders"] == 10000 and hot["total_net_revenue"] == 20000.0
