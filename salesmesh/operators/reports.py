@@ -289,3 +289,43 @@ def customer_concentration(silver: DataFrame, sizes: tuple[int, ...] = (1, 10, 1
         .withColumn("top_revenue", F.coalesce(F.col("top_revenue"), F.lit(0.0)))
         .withColumn("share", F.try_divide(F.col("top_revenue"), total))
     )
+
+
+def category_share_by_region(silver: DataFrame) -> DataFrame:
+    """Each category's net revenue within its region and its share of the region's total.
+
+    Region totals come from the same per-(region, category) aggregate, joined
+    back on the region key; both sides are small after aggregation and
+    adaptive execution picks the join.
+    """
+    per_pair = silver.groupBy("region", "category").agg(
+        total_net_revenue(), total_orders()
+    )
+    per_region = per_pair.groupBy(F.col("region").alias("_region")).agg(
+        F.sum("total_net_revenue").alias("_region_total")
+    )
+    joined = per_pair.alias("p").join(
+        per_region.alias("r"), F.col("p.region").eqNullSafe(F.col("r._region"))
+    )
+    return joined.select(
+        F.col("p.region").alias("region"),
+        "category",
+        "total_net_revenue",
+        "total_orders",
+        F.try_divide(F.col("total_net_revenue"), F.col("_region_total")).alias("share"),
+    )
+
+
+def returning_customers_by_month(silver: DataFrame) -> DataFrame:
+    """Per calendar month: active customers, how many bought for the first time,
+    and how many had bought in an earlier month.  Undated lines are left out."""
+    dated = silver.where(F.col("order_date").isNotNull())
+    month = F.col("year") * 12 + F.col("month")
+    active = dated.select("customer_id", "year", "month", month.alias("_m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("_m").alias("_first"))
+    flagged = active.join(first, "customer_id")
+    return flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("_m") == F.col("_first")).alias("new_customers"),
+        F.count_if(F.col("_m") > F.col("_first")).alias("returning_customers"),
+    )

@@ -142,3 +142,23 @@ SELECT CAST(n.top_n AS INTEGER) AS top_n, coalesce(sum(r.revenue), 0.0) AS top_r
 FROM n CROSS JOIN t LEFT JOIN r ON r.place <= n.top_n
 GROUP BY n.top_n
 """
+
+CATEGORY_SHARE_BY_REGION_SQL = f"""{_S},
+p AS (SELECT region, category, sum(net_revenue) AS total_net_revenue,
+             count(order_id) AS total_orders
+      FROM silver GROUP BY region, category),
+r AS (SELECT region, sum(total_net_revenue) AS region_total FROM p GROUP BY region)
+SELECT p.region, category, total_net_revenue, total_orders,
+       total_net_revenue / region_total AS share
+FROM p JOIN r ON p.region IS NOT DISTINCT FROM r.region
+"""
+
+RETURNING_CUSTOMERS_BY_MONTH_SQL = f"""{_S},
+a AS (SELECT DISTINCT customer_id, year, month, year * 12 + month AS m
+      FROM silver WHERE order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS first_m FROM a GROUP BY customer_id)
+SELECT year, month, count(*) AS active_customers,
+       count(*) FILTER (WHERE m = first_m) AS new_customers,
+       count(*) FILTER (WHERE m > first_m) AS returning_customers
+FROM a JOIN f USING (customer_id) GROUP BY year, month
+"""

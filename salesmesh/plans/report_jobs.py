@@ -137,3 +137,13 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next three months of net revenue per region from a fitted trend."""
     return M.monthly_revenue_forecast(_silver(spark, data_dir))
+
+
+def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's net revenue and share of its region's total."""
+    return R.category_share_by_region(_silver(spark, data_dir))
+
+
+def returning_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: active, first-time and returning customers."""
+    return R.returning_customers_by_month(_silver(spark, data_dir))

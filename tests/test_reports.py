@@ -27,6 +27,8 @@ REPORTS = [
     "active_customers_by_month",
     "product_monthly_revenue",
     "customer_concentration",
+    "category_share_by_region",
+    "returning_customers_by_month",
 ]
 ORDERED = ["monthly_revenue_ordered", "top_products_ordered", "region_ranking", "top_customers"]
 
