@@ -94,3 +94,32 @@ def test_forecast_continues_each_region(spark, small_dir):
     assert {r["region"] for r in out} == regions
     assert len(out) == 2 * len(regions)
     assert all(r["forecast_net_revenue"] >= 0 for r in out)
+
+
+def test_forecast_equals_direct_least_squares(spark, small_dir):
+    import numpy as np
+
+    silver = _silver(spark, small_dir)
+    history = M.monthly_region_history(silver).where("region = 'North'").toPandas()
+    h = history.sort_values(["year", "month"])
+    t = (h["year"] * 12 + h["month"] - 1).to_numpy(dtype=float)
+    y = h["net_revenue"].to_numpy(dtype=float)
+    cols = [np.ones_like(t), t - t.min()]
+    if len(y) >= 24:
+        cols += [((t.astype(int) % 12) == m).astype(float) for m in range(1, 12)]
+    coef, *_ = np.linalg.lstsq(np.column_stack(cols), y, rcond=None)
+    nxt = t.max() + 1
+    row = [1.0, nxt - t.min()] + ([float(int(nxt) % 12 == m) for m in range(1, 12)] if len(y) >= 24 else [])
+    expected = max(float(np.dot(row, coef)), 0.0)
+    got = [
+        r for r in M.monthly_revenue_forecast(silver, horizon=1).collect() if r["region"] == "North"
+    ][0]
+    assert (got["year"], got["month"]) == (int(nxt) // 12, int(nxt) % 12 + 1)
+    assert math.isclose(got["forecast_net_revenue"], expected, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_segments_are_numbered_by_spend(spark, small_dir):
+    seg = M.customer_segments(_silver(spark, small_dir), k=3)
+    spend = {r[0]: r[1] for r in seg.groupBy("segment").agg(F.avg("monetary")).collect()}
+    ordered = [spend[s] for s in sorted(spend)]
+    assert ordered == sorted(ordered, reverse=True)
