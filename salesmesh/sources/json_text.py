@@ -33,15 +33,28 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def strict_parse(text: Column) -> Column:
+    """The JSON value of ``text``, or NULL unless the text is exactly one value.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows, so the text is parsed inside ``[`` and ``]``: trailing content
+    then breaks the array and the result is NULL.
+    """
+    wrapped = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"
+    )
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 def _parse_bodies(files: DataFrame) -> DataFrame:
     """Add ``_records`` (the body's records as variants) and ``_ok`` (readable).
 
-    Each body is parsed once, in its own projection: Spark's JSON parser
-    stops after the first complete value, so a body that parses as an
-    object but spans several non-blank lines is also tried as JSON Lines;
-    bodies that parse as arrays are never split.
+    Each body is parsed once, in its own projection, strictly (see
+    ``strict_parse``).  A body that is not one value, or is one object
+    spanning several non-blank lines, is also tried as JSON Lines; bodies
+    that parse as arrays are never split.
     """
-    whole = files.withColumn("_whole", F.try_parse_json(F.col("body")))
+    whole = files.withColumn("_whole", strict_parse(F.col("body")))
     shaped = whole.withColumns(
         {
             "_array": F.try_variant_get(F.col("_whole"), "$", "array<variant>"),
@@ -53,7 +66,7 @@ def _parse_bodies(files: DataFrame) -> DataFrame:
     )
     maybe_lines = F.col("_whole").isNull() | (F.col("_array").isNull() & (F.size("_lines") > 1))
     split = shaped.withColumn(
-        "_per_line", F.when(maybe_lines, F.transform("_lines", lambda ln: F.try_parse_json(ln)))
+        "_per_line", F.when(maybe_lines, F.transform("_lines", lambda ln: strict_parse(ln)))
     )
     lines_ok = F.coalesce(
         F.forall("_per_line", lambda v: v.isNotNull() & _kind(v).startswith("OBJECT")), F.lit(False)
@@ -155,8 +168,8 @@ def json_scan(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     lines = F.filter(F.split("body", "\n"), lambda ln: F.trim(ln) != "")
     several = F.size(lines) > 1
-    one_value = F.try_parse_json(F.col("body"))
-    whole = F.when(~several | F.exists(lines, lambda ln: F.try_parse_json(ln).isNull()), one_value)
+    one_value = strict_parse(F.col("body"))
+    whole = F.when(~several | F.exists(lines, lambda ln: strict_parse(ln).isNull()), one_value)
     as_array = F.try_variant_get(whole, "$", "array<variant>")
     records = F.when(as_array.isNotNull(), as_array).when(whole.isNotNull(), F.array(whole))
     exploded = files.select(

@@ -85,20 +85,25 @@ def test_json_bodies_arrays_objects_lines_and_corrupt(spark):
         ("lines.json", '{"order_id": "D", "quantity": 99999999999}\n\n{"order_id": "E", "discount": 0.5}\n'),
         ("empty.json", "[]"),
         ("cut.json", '[{"order_id": "F", "quan'),
+        ("cutlines.json", '{"order_id": "G"}\n{"order_id": "H", "qu'),
+        ("tail.json", '{"order_id": "I"} trailing'),
     ]
     df = spark.createDataFrame([(f, None, b) for f, b in bodies], "file_name string, landed_at timestamp_ntz, body string")
     out = {(r["file_name"], r["element"]): r for r in json_text.json_orders_scan(df).collect()}
     assert sorted(out) == [
-        ("arr.json", 1), ("arr.json", 2), ("cut.json", 1), ("lines.json", 1), ("lines.json", 2), ("obj.json", 1)
+        ("arr.json", 1), ("arr.json", 2), ("cut.json", 1), ("cutlines.json", 1),
+        ("lines.json", 1), ("lines.json", 2), ("obj.json", 1), ("tail.json", 1),
     ]
+    assert out[("cutlines.json", 1)]["corrupt_record"] is not None
+    assert out[("tail.json", 1)]["corrupt_record"] is not None
     assert out[("arr.json", 1)]["quantity"] == 3 and out[("arr.json", 1)]["unit_price"] is None
     assert out[("arr.json", 2)]["quantity"] is None
     assert out[("obj.json", 1)]["unit_price"] == 2.0
     assert out[("lines.json", 1)]["quantity"] is None and out[("lines.json", 2)]["discount"] == 0.5
     assert out[("cut.json", 1)]["corrupt_record"] == bodies[4][1]
     assert out[("cut.json", 1)]["order_id"] is None
-    corrupt = json_text.json_corrupt_files(df).collect()
-    assert [(r["file_name"], r["body_chars"]) for r in corrupt] == [("cut.json", len(bodies[4][1]))]
+    corrupt = sorted((r["file_name"], r["body_chars"]) for r in json_text.json_corrupt_files(df).collect())
+    assert corrupt == sorted((f, len(b)) for f, b in bodies[4:])
 
 
 def test_json_scan_infers_schema(spark, small_dir):
