@@ -140,3 +140,19 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(cleaned_rows(read_order_lines(spark, small_dir)))
     assert "PushedFilters: [IsNotNull(order_id)" in plan
     assert "GreaterThan(quantity,0)" in plan
+
+
+def test_landing_time_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    lines = read_order_lines(spark, small_dir)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            late = sorted((tuple(r) for r in J.late_arrivals(spark, small_dir).collect()), key=repr)
+            kept = Q.dedup_by_key(lines, ["order_id"], latest="landed_at").collect()
+            survivors = sorted((tuple(r) for r in kept), key=repr)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", previous)
+        results.append((late, survivors))
+    assert results[0] == results[1] == results[2]
