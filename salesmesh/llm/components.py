@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("least"))
         links = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.col("least").alias("component"))
         # ... then those below it, and the node itself
-        links = stored(links.distinct(), "component-links")
+        links = links.distinct()
         least = links.groupBy("node").agg(F.min("component").alias("least"))
         joined = links.join(least, "node").where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))
         links = stored(joined.union(least.select("node", "least")).distinct(), "component-links")

@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         runs = mix(sum(words[k : k + ends] * _FACTORS[k] for k in range(SHINGLE))) if ends > 0 else words[:0]
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if hi - lo >= SHINGLE:
-                yield np.unique(runs[lo : hi - SHINGLE + 1])
+                ordered = np.sort(runs[lo : hi - SHINGLE + 1])
+                yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
             elif hi > lo:  # a short text is one shingle, never equal to a full one
                 yield mix(np.array([(words[lo:hi] * _FACTORS[: hi - lo]).sum() + np.uint64(hi - lo)], dtype=np.uint64))
             else:
@@ -126,6 +127,12 @@ def _profiles(frequent: tuple[np.ndarray, np.ndarray]):
 def _group_links(docs, sizes, places, blocks, parts, bits, every: bool) -> list[tuple[int, int]]:
     """Pairs of one shingle's documents that pass the filters and join different parts."""
     links = []
+    if len(docs) == 2:  # most groups: settle them without arrays if they differ much in length
+        (m, n), (i, j) = sizes.tolist(), places.tolist()
+        if parts[0] == parts[1] or (min(i, j) + min(m - i, n - j)) * (100 + PERCENT) < PERCENT * (m + n):
+            return links
+    elif (parts == parts[0]).all():
+        return links
     parts = parts.copy()
     widths = np.array([len(b) for b in bits])
     crossing = blocks.min() != blocks.max()
@@ -167,12 +174,14 @@ def _candidates(every: bool):
         keys = np.column_stack([table.column(c).to_numpy() for c in ("shingle", "low", "high")])
         starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
         columns = [table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "place", "block", "part")]
-        bits, links = table.column("bits").to_pylist(), []
-        for lo, hi in zip(starts, [*starts[1:], len(keys)]):
+        bits, links, of_group = table.column("bits").to_pylist(), [], []
+        for lo, hi in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
             if hi - lo > 1:
                 links += _group_links(*(c[lo:hi] for c in columns), bits[lo:hi], every)
-        pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
+                of_group += [lo] * (len(links) - len(of_group))
+        pairs, group = np.array(links, dtype=np.int64).reshape(-1, 2), keys[np.array(of_group, dtype=np.int64)]
+        columns = [*group.T, pairs.min(axis=1), pairs.max(axis=1)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "low", "high", "a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -253,6 +262,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spread = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     spread = spread.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
+    group = ["shingle", "low", "high"]
     links = failed = sets = parts = None
     every = False
     while True:
@@ -260,12 +270,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if parts is not None:
             rows = spread.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             rows = rows.withColumn("part", F.coalesce("component", "doc_id"))
-        rows = rows.select("shingle", "low", "high", "doc_id", "n_shingles", "place", "block", "part", "bits")
-        rows = rows.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
-        pairs = rows.mapInArrow(_candidates(every), "a long, b long").distinct()
+        rows = rows.select(*group, "doc_id", "n_shingles", "place", "block", "part", "bits")
+        rows = rows.repartition(*group).sortWithinPartitions(*group)
+        found = stored(rows.mapInArrow(_candidates(every), "shingle long, low long, high long, a long, b long"), "candidate-pairs")
+        pairs = found.select("a", "b").distinct()
         if failed is not None:
             pairs = pairs.join(failed, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
         if sets is None:  # every document with a candidate partner is in the first pairs
             ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
             sets = stored(texts.join(small_enough(ids), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
@@ -278,10 +288,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             new = checked.where("linked").select("a", "b")
             links = new if links is None else links.union(new)
             parts = connected_components(links)
-        if every or failed is None and not outcome.get(False):
-            break  # all pairs that pass the filters are connected or refuted
         refuted = checked.where("not linked").select("a", "b")
         failed = refuted if failed is None else failed.union(refuted)
+        # a group without refuted pairs is done: its candidates are all connected
+        open_groups = stored(found.join(failed, ["a", "b"], "left_semi").select(*group).distinct(), "open-groups")
+        if every or open_groups.isEmpty():
+            break
+        spread = spread.join(small_enough(open_groups), group, "left_semi")
         every = not outcome.get(True)
 
     named = classes.select(*same_set, "doc_id")
