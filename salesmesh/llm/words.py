@@ -39,7 +39,7 @@ def _codes(lower: bool) -> np.ndarray:
 
 
 @cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
     base = 0x9E3779B97F4A7C15
     both = []
@@ -61,7 +61,7 @@ def _segment_hashes(data: np.ndarray, breaks: np.ndarray, lower: bool) -> tuple[
     last[ends] = word[ends]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last)
     size = 1 << max(len(data) - 1, SEGMENT_BYTES - 1).bit_length()
-    power, inverse = _powers(size)
+    power, inverse = powers(size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_codes(lower)[data] * power[: len(data)], out=sums[1:])
     return starts, mix((sums[stops + 1] - sums[starts]) * inverse[starts])
