@@ -173,7 +173,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     other.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    # the id and a few bits of the text tell rows apart, and compress better than a hash of both
+    key = F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), 24).bitwiseXOR(F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1)))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key"))
     places = stored(
         texts.select("key", "text").mapInArrow(_passages, "anchor long, passage long, key long, start int, windows int"), "passage-places"
     )
