@@ -36,12 +36,16 @@ def approx_distinct_orders_by_category(cleaned: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_order_value_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Estimated median and 90th percentile of line net revenue per region (NaN excluded)."""
-    valued = silver.where(F.col("net_revenue").isNotNull() & ~F.isnan("net_revenue"))
-    q = F.percentile_approx("net_revenue", [0.5, 0.9], accuracy)
+    """Estimated median and 90th percentile of line net revenue per region.
+
+    NaN and NULL revenues are left out; a region with nothing else has n = 0
+    and NULL quantiles.
+    """
+    value = F.when(~F.isnan("net_revenue"), F.col("net_revenue"))
+    q = F.percentile_approx(value, [0.5, 0.9], accuracy)
     return (
-        valued.groupBy("region")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        silver.groupBy("region")
+        .agg(F.count(value).alias("n"), q.alias("q"))
         .select("region", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
 

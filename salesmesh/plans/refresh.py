@@ -137,7 +137,9 @@ def reconcile_reports(spark: SparkSession, silver_root: str) -> DataFrame:
             F.lit(totals["silver_orders"]).cast("long").alias("silver_orders"),
         )
         rows = part if rows is None else rows.unionByName(part)
-    close = F.abs(F.col("report_total") - F.col("silver_total")) <= F.lit(1e-9) * F.abs(F.col("silver_total"))
+    # NaN compares as equal to itself and above every number, so it is ruled out by name
+    known = ~F.isnan("report_total") & ~F.isnan("silver_total")
+    close = known & (F.abs(F.col("report_total") - F.col("silver_total")) <= F.lit(1e-9) * F.abs(F.col("silver_total")))
     orders_ok = F.col("report_orders").isNull() | (F.col("report_orders") == F.col("silver_orders"))
     return rows.withColumn("agrees", F.coalesce(close & orders_ok, F.lit(False)))
 

@@ -25,6 +25,7 @@ from salesmesh.functions.numbers import INT_TEXT_PATTERN
 from salesmesh.schema import SALES_COLUMNS
 
 TEXT_COLUMNS = [c for c in SALES_COLUMNS if c not in ("quantity", "unit_price", "discount")]
+_END_MARK = "end of body 5f0c2b1e"
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -37,13 +38,15 @@ def strict_parse(text: Column) -> Column:
     """The JSON value of ``text``, or NULL unless the text is exactly one value.
 
     Spark's parser stops after the first complete value and ignores what
-    follows, so the text is parsed inside ``[`` and ``]``: trailing content
-    then breaks the array and the result is NULL.
+    follows, so the text is parsed as the first of two array elements.  The
+    second is a mark: if the text closes the array itself or holds more than
+    one value, the mark is not found in its place and the result is NULL.
     """
     wrapped = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>"
     )
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    marked = F.try_variant_get(F.get(wrapped, F.lit(1)), "$", "string") == _END_MARK
+    return F.when((F.size(wrapped) == 2) & marked, wrapped[0])
 
 
 def _parse_bodies(files: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ overwrite; other partitions keep their files untouched.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,11 +121,19 @@ def read_table(
     return df.select(*declared.fieldNames())
 
 
+def _one_slash(uri: str) -> str:
+    """``file:///x`` and ``file:/x`` name the same file."""
+    return re.sub("^file:/+", "file:/", uri)
+
+
 def _refuse_self_read(df: DataFrame, path: str) -> None:
-    root = path.rstrip("/") + "/"
+    # the file system spells out scheme, host and folder, however the path was given
+    spark = df.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    root = _one_slash(full).rstrip("/") + "/"
     for f in df.inputFiles():
-        bare = f.split(":", 1)[1] if f.startswith("file:") else f
-        if f.startswith(root) or bare.lstrip("/").startswith(root.lstrip("/")):
+        if _one_slash(f).startswith(root):
             raise TableError(f"refusing to overwrite {path}: the input reads that table")
 
 

@@ -5,22 +5,35 @@ date seen by the lateness allowance; a day's window is emitted once the
 watermark passes its end, and lines whose order date is already behind the
 watermark when they land are dropped.  Lines without a parseable date
 cannot be placed on a day and are left out.
+
+An order dated after the day it landed has a mistyped date.  Such a line would
+carry the watermark years ahead and close every day before it, so it never
+reaches the watermark; ``future_dated_lines`` returns these lines for quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmesh.operators.enrich import add_revenue_columns
 from salesmesh.plans.silver import cleaned_rows
 
 
+def _lands_early() -> Column:
+    return F.col("order_date") > F.to_date("landed_at")
+
+
+def future_dated_lines(order_lines: DataFrame) -> DataFrame:
+    """Clean order lines dated after the day they landed."""
+    return cleaned_rows(order_lines).where(_lands_early())
+
+
 def daily_revenue_stream(order_lines: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Append-mode stream of closed days: order_date, net_revenue and lines."""
     dated = (
         add_revenue_columns(cleaned_rows(order_lines))
-        .where(F.col("order_date").isNotNull())
+        .where(F.col("order_date").isNotNull() & ~_lands_early())
         .withColumn("event_time", F.col("order_date").cast("timestamp"))
     )
     # Each event time is a day's midnight in the session time zone, so grouping

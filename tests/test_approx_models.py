@@ -2,6 +2,7 @@
 and sanity checks of the learned views."""
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -96,26 +97,37 @@ def test_forecast_continues_each_region(spark, small_dir):
     assert all(r["forecast_net_revenue"] >= 0 for r in out)
 
 
-def test_forecast_equals_direct_least_squares(spark, small_dir):
-    import numpy as np
-
-    silver = _silver(spark, small_dir)
-    history = M.monthly_region_history(silver).where("region = 'North'").toPandas()
-    h = history.sort_values(["year", "month"])
-    t = (h["year"] * 12 + h["month"] - 1).to_numpy(dtype=float)
-    y = h["net_revenue"].to_numpy(dtype=float)
-    cols = [np.ones_like(t), t - t.min()]
-    if len(y) >= 24:
-        cols += [((t.astype(int) % 12) == m).astype(float) for m in range(1, 12)]
-    coef, *_ = np.linalg.lstsq(np.column_stack(cols), y, rcond=None)
-    nxt = t.max() + 1
-    row = [1.0, nxt - t.min()] + ([float(int(nxt) % 12 == m) for m in range(1, 12)] if len(y) >= 24 else [])
-    expected = max(float(np.dot(row, coef)), 0.0)
-    got = [
-        r for r in M.monthly_revenue_forecast(silver, horizon=1).collect() if r["region"] == "North"
-    ][0]
-    assert (got["year"], got["month"]) == (int(nxt) // 12, int(nxt) % 12 + 1)
-    assert math.isclose(got["forecast_net_revenue"], expected, rel_tol=1e-6, abs_tol=1e-6)
+def test_forecast_beats_last_year_on_held_out_months(spark):
+    """Train on everything before the last three months and forecast these."""
+    silver = _silver(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    months = M.monthly_region_history(silver).where("region in ('North', 'South', 'East', 'West')").toPandas()
+    known = {(r.region, r.year * 12 + r.month - 1): r.net_revenue for r in months.itertuples()}
+    last = max(m for _, m in known)
+    year, month = divmod(last - 2, 12)
+    before = silver.where((F.col("year") * 12 + F.col("month") - 1) < last - 2)
+    before = before.where(F.col("order_date") < f"{year}-{month + 1:02}-01")
+    error = naive = 0.0
+    for r in M.monthly_revenue_forecast(before, horizon=3).collect():
+        m = r["year"] * 12 + r["month"] - 1
+        assert last - 3 < m <= last
+        if (r["region"], m) in known:
+            error += abs(r["forecast_net_revenue"] - known[r["region"], m])
+            naive += abs(known.get((r["region"], m - 12), 0.0) - known[r["region"], m])
+    assert 0 < error < naive
+
+
+def test_missing_numbers_do_not_spread(spark):
+    # made-up silver rows: one NaN sale, a region with nothing else, a month without sales
+    nan = float("nan")
+    rows = [("a", "North", 2023, m, 100.0) for m in (1, 2, 4)] + [("a", "North", 2023, 2, nan), ("b", "Void", 2023, 1, nan), ("c", "North", 2023, 4, 5.0)]
+    silver = spark.createDataFrame(rows, "customer_id string, region string, year int, month int, net_revenue double")
+    silver = silver.withColumn("order_date", F.make_date("year", "month", F.lit(1)))
+    quantiles = {r["region"]: (r["n"], r["p50"]) for r in A.approx_order_value_quantiles(silver).collect()}
+    assert quantiles == {"North": (4, 100.0), "Void": (0, None)}
+    assert {r["customer_id"]: r["monetary"] for r in M.customer_segments(silver, k=2).collect()} == {"a": 300.0, "b": 0.0, "c": 5.0}
+    forecast = {(r["region"], r["month"]): r["forecast_net_revenue"] for r in M.monthly_revenue_forecast(silver, 2).collect()}
+    assert forecast.keys() == {("North", 5), ("North", 6), ("Void", 5), ("Void", 6)}
+    assert 0 < forecast["North", 5] < 150 and forecast["Void", 5] == 0
 
 
 def test_segments_are_numbered_by_spend(spark, small_dir):

@@ -131,3 +131,13 @@ def test_file_readers_bind_by_position_and_read_json_lines(spark, tmp_path):
     lines_path = tmp_path / "l.json"
     lines_path.write_text('{"order_id": "C"}\n{"order_id": "D"}\n')
     assert json_text.read_json(spark, str(lines_path), multi_line=False).count() == 2
+
+
+def test_json_bodies_hold_exactly_one_value(spark):
+    # bodies made up and broken on purpose
+    bodies = {'{"order_id":"A"}': True, '{"order_id":"A"}]': False, '[{"order_id":"A"}]] tail': False, '{"order_id":"A"} {}': False, "[]": True}
+    files = spark.createDataFrame([(str(n), b) for n, b in enumerate(bodies)], "file_name string, body string")
+    marked = {r["file_name"] for r in json_text.json_orders_scan(files).where("corrupt_record is not null").collect()}
+    assert marked == {str(n) for n, ok in enumerate(bodies.values()) if not ok}
+    quantity = spark.createDataFrame([("a", '{"quantity":"3\\n"}'), ("b", '{"quantity":"3"}')], "file_name string, body string")
+    assert {r["file_name"]: r["quantity"] for r in json_text.json_orders_scan(quantity).collect()} == {"a": None, "b": 3}

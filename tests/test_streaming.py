@@ -13,7 +13,7 @@ from salesmesh.operators import quality as Q
 from salesmesh.operators import reports as R
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import ORDER_LINES_SCHEMA
-from salesmesh.streaming.daily import daily_revenue_stream
+from salesmesh.streaming.daily import daily_revenue_stream, future_dated_lines
 from salesmesh.streaming.ingest import start_bronze_stream, start_file_sink, start_quarantine_stream
 from salesmesh.streaming.sources import landed_stream, run_to_end
 from salesmesh.streaming.totals import current_totals, start_totals_stream
@@ -90,7 +90,7 @@ def test_daily_stream_closes_days_and_drops_late_lines(spark):
     landing, sink, ck = f"{root}/landing", f"{root}/d", f"{root}/ck"
     steps = [
         [_line("a", t, date="2024-01-01"), _line("b", t, date="2024-01-01")],
-        [_line("c", t, date="2024-01-02")],
+        [_line("c", t, date="2024-01-02"), _line("typo", t, date="2219-12-08")],
         [_line("d", t, date="2024-01-04")],
         [_line("e", t, date="2024-01-01"), _line("f", t, date="2024-01-05")],
         [_line("g", t, date="2024-01-09")],
@@ -101,6 +101,10 @@ def test_daily_stream_closes_days_and_drops_late_lines(spark):
         run_to_end(start_file_sink(daily_revenue_stream(stream, "1 day"), sink, ck))
     out = {str(r["order_date"]): r["lines"] for r in spark.read.parquet(sink).collect()}
     assert out["2024-01-01"] == 2 and out["2024-01-02"] == 1 and out["2024-01-04"] == 1
+    # the mistyped year neither closes the days after it nor gets lost
+    assert "2219-12-08" not in out
+    landed = spark.read.parquet(landing)
+    assert [r["order_id"] for r in future_dated_lines(landed).collect()] == ["typo"]
 
 
 def test_bronze_stream_exactly_once(spark):
