@@ -3,7 +3,8 @@
 Jobs that store intermediate or result tables write them under the shared
 folder the cluster names in ``spark.checkpoint.dir`` (or the SparkContext's
 checkpoint directory), each run in a fresh, uniquely named sub-folder.
-Nothing is written to a machine-local temporary folder.
+On a cluster nothing is written to a machine-local folder; a local session
+without that setting uses a fresh temporary one.
 """
 
 from __future__ import annotations
