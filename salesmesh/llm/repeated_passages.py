@@ -33,7 +33,7 @@ STEPS = WINDOW // RUN
 PLACES = WINDOW - RUN + 1
 #: Word runs in one index.
 SHARD_RUNS = 1_500_000
-#: Different passages of one anchor that stay together; the windows of others are dealt out singly.
+#: Passages of one anchor that stay together; the windows of more frequent ones are dealt out singly.
 PASSAGES = 5000
 
 _FACTORS = mix(np.arange(11, 11 + RUN, dtype=np.uint64)) | np.uint64(1)
@@ -76,7 +76,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word runs of the asked passages of each text; those of crowded anchors window by window."""
-    names = ["shard", "anchor", "passage", "shift", "copies", "runs"]
+    names = ["shard", "passage", "shift", "copies", "runs"]
     for batch in batches:
         asked = batch.column(1)
         for row, bounds, words in text_slices(batch.column(0)):
@@ -85,14 +85,14 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for p in asked[row + k].as_py():
                     at, windows = int(bounds[k]) + p["start"], p["windows"]
                     if not p["crowded"]:
-                        rows.append((p["anchor"], p["anchor"], p["passage"], 0, p["copies"], runs[at : at + windows + WINDOW - RUN].tobytes()))
+                        rows.append((p["anchor"], p["passage"], 0, p["copies"], runs[at : at + windows + WINDOW - RUN].tobytes()))
                         continue
                     for shift in range(windows):
                         window = runs[at + shift : at + shift + WINDOW - RUN + 1]
                         shard = int(mix((window[::RUN] * _FACTORS[:STEPS]).sum(keepdims=True)).view(np.int64)[0])
-                        rows.append((shard, p["anchor"], p["passage"], shift, p["copies"], window.tobytes()))
-            columns = list(zip(*rows)) or [()] * 6
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+                        rows.append((shard, p["passage"], shift, p["copies"], window.tobytes()))
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
@@ -122,10 +122,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index and search the passages shard by shard; rows come sorted by shard."""
 
     def flush(rows: list) -> pa.RecordBatch:
-        masks = _repeated_windows([np.frombuffer(r[5], np.uint64) for r in rows], np.array([r[4] for r in rows]))
-        hits = [(r[1], r[2], m << r[3]) for r, m in zip(rows, masks) if m]
-        columns = list(zip(*hits)) or [()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "passage", "mask"])
+        masks = _repeated_windows([np.frombuffer(r[4], np.uint64) for r in rows], np.array([r[3] for r in rows]))
+        hits = [(r[1], m << r[2]) for r, m in zip(rows, masks) if m]
+        columns = list(zip(*hits)) or [()] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["passage", "mask"])
 
     waiting, size = [], 0
     for batch in batches:
@@ -134,7 +134,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield flush(waiting)
                 waiting, size = [], 0
             waiting.append(row)
-            size += len(row[5]) // 8
+            size += len(row[4]) // 8
     if waiting:
         yield flush(waiting)
 
@@ -182,18 +182,18 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     # one place of every different passage stands for all; anchors that occur once cannot repeat
     different = places.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("at"))
-    crowds = different.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("passages")).where("all > 1")
+    crowds = places.groupBy("anchor").agg(F.count("*").alias("passages")).where("passages > 1")
     asked = different.join(crowds, "anchor").select(
         "at.key", F.struct("anchor", "passage", "copies", "at.start", "at.windows", (F.col("passages") > PASSAGES).alias("crowded")).alias("p")
     )
     asked = asked.groupBy("key").agg(F.collect_list("p").alias("asked"))
     once = texts.join(asked, "key").dropDuplicates(["key"]).select("text", "asked")
-    contents = once.mapInArrow(_contents, "shard long, anchor long, passage long, shift int, copies long, runs binary")
+    contents = once.mapInArrow(_contents, "shard long, passage long, shift int, copies long, runs binary")
     contents = contents.repartition("shard").sortWithinPartitions("shard")
-    masks = contents.mapInArrow(_search, "anchor long, passage long, mask long").groupBy("anchor", "passage").agg(F.bit_or("mask").alias("mask"))
+    masks = contents.mapInArrow(_search, "passage long, mask long").groupBy("passage").agg(F.bit_or("mask").alias("mask"))
     masks = stored(masks, "repeated-windows")
 
-    hits = places.join(masks, ["anchor", "passage"]).select("key", "start", "mask").distinct()
+    hits = places.select("passage", "key", "start").join(masks, "passage").select("key", "start", "mask").distinct()
     hits = hits.groupBy("key").agg(F.collect_list(F.struct("start", "mask")).alias("found"))
     return texts.join(hits, "key", "left").select("doc_id", "text", "found").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
 
