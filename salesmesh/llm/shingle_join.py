@@ -33,7 +33,7 @@ from salesmesh.session import ship_package
 SHINGLE = 3
 PERCENT = 90
 #: Shingles whose counts order the prefixes; all others count as equally rare.
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
 #: Documents of one shingle that a task compares with each other.
 BLOCK = 2000
 
@@ -75,6 +75,20 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield counted(waiting)
 
 
+def _frequent_shingles(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, by hash, and their counts; of equal counts all or none."""
+    total, least = 0, None
+    for level in counted.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).collect():
+        total += level["shingles"]
+        if total > FREQUENT_SHINGLES:
+            break
+        least = level["n"]
+    top = counted.where(F.col("n") >= F.lit(least).cast("long")).toArrow()
+    names, counts = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy()
+    order = np.argsort(names)
+    return names[order], counts[order]
+
+
 def prefix_length(n: int, percent: int = PERCENT) -> int:
     """A set of n shingles shares one of its first so many with every set it links to."""
     return n - -(-percent * n // 100) + 1 if n else 0
@@ -234,12 +248,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     counted = texts.select("text").mapInArrow(_repeated_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
-    names, counts = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy()
-    order = np.argsort(names)
+    frequent = _frequent_shingles(stored(counted, "shingle-counts"))
     profiles = stored(
         texts.mapInArrow(
-            _profiles((names[order], counts[order])),
+            _profiles(frequent),
             "doc_id long, n_shingles long, sum_a long, sum_b long, bits binary, prefix array<long>",
         ),
         "shingle-profiles",
@@ -252,9 +264,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     places = classes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     # of shingles with the same documents, one is enough to compare them
     groups = places.groupBy("shingle").agg(
-        F.count("*").alias("n_docs"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")
+        F.count("*").alias("n_docs"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"),
+        F.min("n_shingles").alias("shortest"),
+        F.max("n_shingles").alias("longest"),
     )
-    groups = groups.where("n_docs > 1").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
+    # most groups are two documents that share a shingle by chance: lengths settle many of them here
+    groups = groups.where(f"n_docs > 2 or n_docs = 2 and 100 * shortest >= {PERCENT} * longest").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
     blocks = F.ceil(F.col("n_docs") / BLOCK)
     shared = places.join(groups.select("shingle", blocks.alias("blocks")), "shingle").join(classes.select("doc_id", "bits"), "doc_id")
     shared = stored(shared.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "shared-shingles")
