@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmesh.llm.components import connected_components
@@ -32,8 +32,10 @@ from salesmesh.session import ship_package
 
 SHINGLE = 3
 PERCENT = 90
-#: Shingles whose counts order the prefixes; all others count as equally rare.
-FREQUENT_SHINGLES = 1_000_000
+#: Shingles with hashes below this, a fifth of all, come first in the common order,
+#: rarest first; the others follow by hash.  A prefix is a tenth of a set, so the
+#: fifth nearly always fills it, and only that fifth needs counting.
+COUNTED_BELOW = (1 << 64) // 5
 #: Documents of one shingle that a task compares with each other.
 BLOCK = 2000
 
@@ -55,40 +57,6 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield words[:0]
 
 
-def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the shingles that a stretch of documents holds more than once."""
-
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        keep = counts > 1
-        return pa.RecordBatch.from_arrays([pa.array(shingles[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"])
-
-    waiting, size = [], 0
-    for batch in batches:
-        for shingles in shingle_sets(batch.column(0)):
-            waiting.append(shingles)
-            size += len(shingles)
-            if size > 4_000_000:
-                yield counted(waiting)
-                waiting, size = [], 0
-    if waiting:
-        yield counted(waiting)
-
-
-def _frequent_shingles(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, by hash, and their counts; of equal counts all or none."""
-    total, least = 0, None
-    for level in counted.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).collect():
-        total += level["shingles"]
-        if total > FREQUENT_SHINGLES:
-            break
-        least = level["n"]
-    top = counted.where(F.col("n") >= F.lit(least).cast("long")).toArrow()
-    names, counts = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy()
-    order = np.argsort(names)
-    return names[order], counts[order]
-
-
 def prefix_length(n: int, percent: int = PERCENT) -> int:
     """A set of n shingles shares one of its first so many with every set it links to."""
     return n - -(-percent * n // 100) + 1 if n else 0
@@ -105,37 +73,54 @@ def _parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _profiles(frequent: tuple[np.ndarray, np.ndarray]):
-    names, counts = frequent
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, signature, parity bits and the first shingles by hash of every text.
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sums, bits, prefixes = [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
-                order = shingles
-                if len(names) and len(shingles):
-                    at = np.minimum(np.searchsorted(names, shingles), len(names) - 1)
-                    count = np.where(names[at] == shingles, counts[at], 0)
-                    order = shingles[np.argsort(count, kind="stable")]  # ties stay in order of the hash
-                sizes.append(len(shingles))
-                sums.append((shingles.sum(), mix(shingles ^ np.uint64(0x5BD1E995)).sum()))
-                bits.append(_parity_bits(shingles))
-                prefixes.append(order[: prefix_length(len(shingles))])
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            signature = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(signature[:, 0]),
-                    pa.array(signature[:, 1]),
-                    pa.array(bits, pa.binary()),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64))),
-                ],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "prefix"],
-            )
-
-    return profile
+    These are the counted shingles and, if they are fewer than the prefix
+    needs, as many of the others as it lacks.
+    """
+    for batch in batches:
+        sizes, sums, bits, counted, first = [], [], [], [], []
+        for shingles in shingle_sets(batch.column(1)):
+            sizes.append(len(shingles))
+            sums.append((shingles.sum(), mix(shingles ^ np.uint64(0x5BD1E995)).sum()))
+            bits.append(_parity_bits(shingles))
+            counted.append(int(np.searchsorted(shingles, np.uint64(COUNTED_BELOW))))
+            first.append(shingles[: max(counted[-1], prefix_length(len(shingles)))])
+        ends = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
+        signature = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0),
+                pa.array(sizes, pa.int64()),
+                pa.array(signature[:, 0]),
+                pa.array(signature[:, 1]),
+                pa.array(bits, pa.binary()),
+                pa.array(counted, pa.int32()),
+                pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64))),
+            ],
+            ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "counted", "first"],
+        )
+
+
+def _shared_places(classes: DataFrame) -> DataFrame:
+    """The places of every prefix whose shingle other documents hold too.
+
+    A shingle that one document holds matches nothing.  It only moves the
+    document's other shingles back, so it is counted and not sent on.
+    """
+    rows = classes.select("doc_id", "version", "n_shingles", "counted", F.posexplode("first").alias("place", "shingle"))
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    repeated = rows.withColumn("holders", holders).where("holders > 1")
+
+    is_counted = F.col("place") < F.col("counted")
+    of_document = Window.partitionBy("doc_id", "version", "is_counted")
+    rank = F.row_number().over(of_document.orderBy("holders", "shingle"))
+    alone = F.col("counted") - F.count("*").over(of_document)
+    placed = repeated.withColumn("is_counted", is_counted).withColumn("rarest_first", alone + rank - 1)
+    placed = placed.withColumn("place", F.when(F.col("is_counted"), F.col("rarest_first")).otherwise(F.col("place")).cast("long"))
+    in_prefix = F.col("place") < F.expr(f"n_shingles - ceil({PERCENT} * n_shingles / 100) + 1")
+    return placed.where(in_prefix).select("doc_id", "version", "n_shingles", "place", "shingle")
 
 
 def _group_links(docs, sizes, places, blocks, parts, bits, every: bool) -> list[tuple[int, int]]:
@@ -247,21 +232,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    counted = texts.select("text").mapInArrow(_repeated_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = _frequent_shingles(stored(counted, "shingle-counts"))
     profiles = stored(
         texts.mapInArrow(
-            _profiles(frequent),
-            "doc_id long, n_shingles long, sum_a long, sum_b long, bits binary, prefix array<long>",
+            _profiles,
+            "doc_id long, n_shingles long, sum_a long, sum_b long, bits binary, counted int, first array<long>",
         ),
         "shingle-profiles",
     )
 
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.min(F.struct("doc_id", "bits", "prefix")).alias("one"))
-    classes = stored(classes.select(*same_set, "one.*"), "shingle-classes")
-
-    places = classes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    one = F.min(F.struct("doc_id", "bits", "counted", "first")).alias("one")
+    classes = stored(profiles.where("n_shingles > 0").groupBy(*same_set).agg(one).select(*same_set, "one.*"), "shingle-classes")
+    # ids that stand for several texts: their prefixes are kept apart
+    several = stored(classes.groupBy("doc_id").count().where("count > 1"), "ids-of-several-texts")
+    classes = classes.join(small_enough(several), "doc_id", "left")
+    classes = classes.withColumn("version", F.when(F.col("count") > 1, F.col("sum_a")).otherwise(F.lit(0)))
+
+    places = stored(_shared_places(classes), "shared-places")
     # of shingles with the same documents, one is enough to compare them
     groups = places.groupBy("shingle").agg(
         F.count("*").alias("n_docs"),
@@ -273,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # most groups are two documents that share a shingle by chance: lengths settle many of them here
     groups = groups.where(f"n_docs > 2 or n_docs = 2 and 100 * shortest >= {PERCENT} * longest").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
     blocks = F.ceil(F.col("n_docs") / BLOCK)
-    shared = places.join(groups.select("shingle", blocks.alias("blocks")), "shingle").join(classes.select("doc_id", "bits"), "doc_id")
+    shared = places.join(groups.select("shingle", blocks.alias("blocks")), "shingle").join(classes.select("doc_id", "version", "bits"), ["doc_id", "version"])
     shared = stored(shared.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "shared-shingles")
 
     spread = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
