@@ -1,13 +1,9 @@
 """Incremental silver maintenance: merges by order id and month backfills.
 
 Both rewrite only the year-month partitions that hold changed rows; every
-other partition keeps its files.  The rows to write are staged in a fresh
-folder first, so the partition swap never reads the table it replaces, and
-a retried run recomputes the same staged rows.
-
-The set of affected partitions is small by construction (at most one per
-calendar month, plus the NULL month), so it is the one side these jobs
-broadcast.
+other partition keeps its files.  The new rows are stored once in a fresh
+folder before the months they touch are looked up.  Those months (at most one
+per folder of the table) become a plain filter, so that only they are read.
 """
 
 from __future__ import annotations
@@ -25,33 +21,23 @@ from salesmesh.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from salesmesh.sources.tables import (
     append_table,
     create_empty_table,
+    in_partitions,
     overwrite_table,
+    partition_values,
     read_table,
     replace_partitions,
     table_state,
 )
 
 
-def _partitions_of(df: DataFrame) -> DataFrame:
-    return df.select(*PARTITION_COLUMNS).distinct()
-
-
-def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    cond = None
-    for k in PARTITION_COLUMNS:
-        c = df[k].eqNullSafe(parts[k])
-        cond = c if cond is None else cond & c
-    return df.join(F.broadcast(parts), cond, "left_semi")
+def _stored_once(rows: DataFrame, silver_path: str) -> DataFrame:
+    staged = f"{silver_path}.staged-{uuid.uuid4().hex}"
+    overwrite_table(rows, staged)
+    return read_table(rows.sparkSession, staged)
 
 
-def _stage_and_replace(rows: DataFrame, affected: DataFrame, silver_path: str) -> None:
-    spark = rows.sparkSession
-    staged = f"{silver_path}.staged-{uuid.uuid4().hex}"
-    overwrite_table(rows.select(*SILVER_COLUMNS), staged, partition_by=PARTITION_COLUMNS)
-    overwrite_table(affected, f"{staged}-partitions")
-    replace_partitions(
-        read_table(spark, staged), silver_path, affected=read_table(spark, f"{staged}-partitions")
-    )
+def _months(*tables: DataFrame) -> set[tuple]:
+    return set().union(*(partition_values(t, PARTITION_COLUMNS) for t in tables))
 
 
 def upsert_silver(new_lines: DataFrame, silver_path: str) -> None:
@@ -61,14 +47,12 @@ def upsert_silver(new_lines: DataFrame, silver_path: str) -> None:
     one survivor per order id; a survivor replaces the stored row with its
     order id, or is inserted; unmatched stored rows stay; nothing is deleted.
     """
-    spark = new_lines.sparkSession
-    source = silver_rows(new_lines).select(*SILVER_COLUMNS)
-    target = read_table(spark, silver_path)
+    source = _stored_once(silver_rows(new_lines).select(*SILVER_COLUMNS), silver_path)
+    target = read_table(new_lines.sparkSession, silver_path)
     ids = source.select("order_id")
-    replaced = target.join(ids, "order_id", "left_semi")
-    affected = _partitions_of(replaced).unionByName(_partitions_of(source)).distinct()
-    kept = _in_partitions(target, affected).join(ids, "order_id", "left_anti")
-    _stage_and_replace(kept.unionByName(source), affected, silver_path)
+    affected = _months(source, target.join(ids, "order_id", "left_semi"))
+    kept = target.where(in_partitions(target, PARTITION_COLUMNS, affected)).join(ids, "order_id", "left_anti")
+    replace_partitions(kept.unionByName(source), silver_path, affected)
 
 
 def backfill_silver_months(all_lines: DataFrame, new_lines: DataFrame, silver_path: str) -> None:
@@ -77,16 +61,11 @@ def backfill_silver_months(all_lines: DataFrame, new_lines: DataFrame, silver_pa
     A month is touched when it holds, before or after, an order id that
     occurs in ``new_lines``; the result equals a full rebuild.
     """
-    spark = all_lines.sparkSession
-    rebuilt = silver_rows(all_lines).select(*SILVER_COLUMNS)
-    target = read_table(spark, silver_path)
+    rebuilt = _stored_once(silver_rows(all_lines).select(*SILVER_COLUMNS), silver_path)
+    target = read_table(new_lines.sparkSession, silver_path)
     ids = new_lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    affected = (
-        _partitions_of(target.join(ids, "order_id", "left_semi"))
-        .unionByName(_partitions_of(rebuilt.join(ids, "order_id", "left_semi")))
-        .distinct()
-    )
-    _stage_and_replace(_in_partitions(rebuilt, affected), affected, silver_path)
+    affected = _months(*(t.join(ids, "order_id", "left_semi") for t in (target, rebuilt)))
+    replace_partitions(rebuilt.where(in_partitions(rebuilt, PARTITION_COLUMNS, affected)), silver_path, affected)
 
 
 PROGRESS_SCHEMA = T.StructType(

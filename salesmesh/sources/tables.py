@@ -16,9 +16,9 @@ installed; Delta's own log then supplies atomic commits.  The default,
 * **Declared schema on read.**  The commit records the schema, so partition
   columns keep their declared types and position when read back.
 
-A partition-level replace (``replace_partitions``) rewrites only the
-partitions present in its input, in place, with Spark's dynamic partition
-overwrite; other partitions keep their files untouched.
+A partition-level replace (``replace_partitions``) commits a batch that hides
+the replaced partitions of the batches before it; no stored file changes, so
+a run that stops halfway leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -26,8 +26,12 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Collection
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,12 +98,17 @@ def table_state(spark: SparkSession, path: str) -> dict | None:
     if not commits:
         return None
     start = max(i for i, c in enumerate(commits) if c["mode"] == "overwrite")
-    live = commits[start:]
+    live, hidden = [], set()
+    for c in reversed(commits[start:]):  # later batches hide partitions of earlier ones
+        replaced = {tuple(p) for p in c.get("replaces", [])}
+        if not (replaced and replaced <= hidden):
+            live.insert(0, c | {"hidden": frozenset(hidden)})
+        hidden |= replaced
     return {
         "version": commits[-1]["version"],
-        "schema": T.StructType.fromJson(json.loads(live[-1]["schema"])),
-        "partition_by": live[0]["partition_by"],
-        "batches": [f"{path}/{c['batch']}" for c in live],
+        "schema": T.StructType.fromJson(json.loads(commits[-1]["schema"])),
+        "partition_by": commits[-1]["partition_by"],
+        "batches": [(f"{path}/{c['batch']}", c["hidden"]) for c in live],
     }
 
 
@@ -117,8 +126,25 @@ def read_table(
     if state is None:
         raise TableError(f"no table at {path}")
     declared = schema or state["schema"]
-    df = spark.read.schema(declared).parquet(*state["batches"])
-    return df.select(*declared.fieldNames())
+    parts = []
+    for hidden, batches in groupby(state["batches"], key=itemgetter(1)):
+        df = spark.read.schema(declared).parquet(*(batch for batch, _ in batches))
+        parts.append(df.where(~in_partitions(df, state["partition_by"], hidden)) if hidden else df)
+    return reduce(DataFrame.unionByName, parts).select(*declared.fieldNames())
+
+
+def partition_values(df: DataFrame, keys: list[str]) -> set[tuple]:
+    """The distinct partitions of ``df``'s rows, as texts: as many as the table has folders."""
+    return {tuple(r) for r in df.select(*(F.col(k).cast("string") for k in keys)).distinct().collect()}
+
+
+def in_partitions(df: DataFrame, keys: list[str], values: Collection[tuple]) -> Column:
+    """Whether a row lies in one of these partitions, as a filter that prunes folders."""
+    same = F.lit(False)
+    for value in sorted(values, key=str):
+        terms = (F.col(k).eqNullSafe(F.lit(v).cast(df.schema[k].dataType)) for k, v in zip(keys, value))
+        same = same | reduce(Column.__and__, terms)
+    return same
 
 
 def _one_slash(uri: str) -> str:
@@ -220,54 +246,35 @@ def append_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     )
 
 
-def replace_partitions(df: DataFrame, path: str, affected: DataFrame | None = None) -> None:
-    """Rewrite only the partitions present in ``df``; the others keep their files.
+def replace_partitions(df: DataFrame, path: str, affected: Collection[tuple] = ()) -> None:
+    """Replace the partitions present in ``df``, all or nothing; the others keep their files.
 
-    ``affected`` optionally lists partition values (the partition columns
-    only) whose whole new contents are in ``df``; if some of them end up with
-    no rows at all, the table is rewritten in full instead, so that no stale
-    partition survives.  The table must be partitioned and hold a single
-    batch (as an overwrite leaves it); ``df`` must not read the table.  Spark
-    stages the new partition folders and swaps each one in at job commit.
+    ``affected`` names further partitions whose whole new contents are in
+    ``df`` (see ``partition_values``): those without rows there disappear.
+    ``df`` may read the table, since stored files are never changed.
     """
     spark = df.sparkSession
     state = table_state(spark, path)
     if state is None or not state["partition_by"]:
         raise TableError(f"{path} is not a partitioned table")
-    if len(state["batches"]) != 1:
-        raise TableError(f"{path} has appended batches; overwrite it before replacing partitions")
     if not _same_columns(df.schema, state["schema"]):
         raise TableError(f"refusing to write {path}: columns differ from the table's")
-    _refuse_self_read(df, path)
     keys = state["partition_by"]
-    if affected is not None:
-        emptied = affected.join(df.select(*keys).distinct(), _null_safe(affected, df, keys), "left_anti")
-        if emptied.limit(1).count() > 0:
-            current = read_table(spark, path)
-            kept = current.join(F.broadcast(affected), _null_safe(current, affected, keys), "left_anti")
-            staged = f"{path}.rewrite-{uuid.uuid4().hex}"
-            overwrite_table(kept.unionByName(df), staged, partition_by=keys)
-            overwrite_table(read_table(spark, staged), path, partition_by=keys)
-            return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.hint("rebalance", *keys)
-            .write.mode("overwrite")
-            .partitionBy(*keys)
-            .parquet(state["batches"][0])
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    batch = _write_batch(df.hint("rebalance", *keys), path, keys)
+    written = spark.read.schema(state["schema"]).parquet(f"{path}/{batch}")
+    replaced = partition_values(written, keys) | set(affected)
+    _commit(
+        spark,
+        path,
+        state["version"] + 1,
+        {
+            "mode": "replace",
+            "batch": batch,
+            "schema": state["schema"].json(),
+            "partition_by": keys,
+            "replaces": sorted(replaced, key=str),
+        },
+    )
 
 
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmesh.plans import bronze, incremental, refresh
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import ORDER_LINES_SCHEMA, SILVER_COLUMNS
+from salesmesh.sources import tables
 from salesmesh.sources.landed import read_csv_lines, read_order_lines
 from salesmesh.sources.tables import (
     TableError,
@@ -105,6 +106,46 @@ def test_replace_partitions_leaves_other_files(spark, small_dir):
     assert _same(read_table(spark, path), silver)
 
 
+def _files(path):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names}
+
+
+def test_replace_survives_a_stop_and_empties_only_its_month(spark, monkeypatch):
+    path = os.path.join(_dir(), "t")
+    rows = spark.createDataFrame([("a", 2020, 1), ("b", 2020, 2), ("c", None, None)], "id string, year int, month int")
+    overwrite_table(rows, path, partition_by=["year", "month"])
+    before = _files(path)
+    moved = read_table(spark, path).where("id = 'a'").withColumn("month", F.lit(3))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_partitions(moved, path, {("2020", "1")})
+    assert _same(read_table(spark, path), rows)
+
+    replace_partitions(moved, path, {("2020", "1")})
+    after = {(r["id"], r["month"]) for r in read_table(spark, path).collect()}
+    assert after == {("a", 3), ("b", 2), ("c", None)}
+    assert before.items() <= _files(path).items()
+
+    replace_partitions(rows.where("id = 'c'").withColumn("id", F.lit("d")), path)
+    assert {r["id"] for r in read_table(spark, path).collect()} == {"a", "b", "d"}
+
+
+def test_affected_months_prune_the_stored_folders(spark):
+    path = os.path.join(_dir(), "t")
+    rows = spark.createDataFrame([(i, 2020, 1 + i % 12) for i in range(24)], "id int, year int, month int")
+    overwrite_table(rows, path, partition_by=["year", "month"])
+    stored = read_table(spark, path)
+    few = stored.where(tables.in_partitions(stored, ["year", "month"], {("2020", "4"), (None, None)}))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert few.count() == 2
+
+
 def test_bronze_csv_counts_and_rerun(spark, small_dir):
     path = os.path.join(_dir(), "bronze")
     lines = read_csv_lines(spark, small_dir)
