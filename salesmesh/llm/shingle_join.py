@@ -283,8 +283,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if sets is None:  # every document with a candidate partner is in the first pairs
             ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
             sets = stored(texts.join(small_enough(ids), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+        pairs = stored(pairs, "new-pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        needed = sets.join(small_enough(stored(ids, "compared-documents")), "doc_id", "left_semi")
+        left = needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+        right = needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
         checked = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
         checked = stored(checked.mapInArrow(_verify, "a long, b long, linked boolean"), "verified-pairs")
         outcome = {r["linked"]: r["count"] for r in checked.groupBy("linked").count().collect()}
