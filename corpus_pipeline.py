@@ -22,8 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near-duplicates."""
-    groups = shingle_join.near_duplicates(docs)
+    """Keep one document, the one with the smallest id, of every group of near-duplicates.
+
+    Copies count as near when four fifths of their five-word shingles agree.
+    """
+    groups = shingle_join.near_duplicates(docs, length=5, percent=80)
     extra = stored(groups.where("component_id < doc_id").select("doc_id"), "extra-copies")
     return docs.join(small_enough(extra), "doc_id", "left_anti").select(docs.columns)
 

@@ -1,9 +1,9 @@
 """Near-duplicate texts by an exact Jaccard join on word shingles.
 
-Two documents link when the Jaccard similarity of their sets of three-word
-shingles reaches 90 %.  Then, with all shingles in one order, rarest first,
-they share one among the first tenth of their shingles, and the join looks at
-no other pairs:
+Two documents link when the Jaccard similarity of their sets of word shingles
+reaches a given percentage, say 90 %.  Then, with all shingles in one order,
+rarest first, they share one among the first tenth of their shingles (the part
+that may differ), and the join looks at no other pairs:
 
 1. Documents with the same set form a class; one of each class goes on.
 2. Classes are joined on the shingles of their prefixes.  Tasks hold the
@@ -30,38 +30,40 @@ from salesmesh.llm.storage import small_enough, stored
 from salesmesh.llm.words import mix, text_slices
 from salesmesh.session import ship_package
 
-SHINGLE = 3
-PERCENT = 90
-#: Shingles with hashes below this, a fifth of all, come first in the common order,
-#: rarest first; the others follow by hash.  A prefix is a tenth of a set, so the
-#: fifth nearly always fills it, and only that fifth needs counting.
-COUNTED_BELOW = (1 << 64) // 5
 #: Documents of one shingle that a task compares with each other.
 BLOCK = 2000
 
-_FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
-
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of every text, one array per row."""
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of every text's shingles of ``length`` words, one array per row."""
+    factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     for _, bounds, words in text_slices(texts, lower=True):
-        ends = len(words) - SHINGLE + 1
-        runs = mix(sum(words[k : k + ends] * _FACTORS[k] for k in range(SHINGLE))) if ends > 0 else words[:0]
+        ends = len(words) - length + 1
+        runs = mix(sum(words[k : k + ends] * factors[k] for k in range(length))) if ends > 0 else words[:0]
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if hi - lo >= SHINGLE:
-                ordered = np.sort(runs[lo : hi - SHINGLE + 1])
+            if hi - lo >= length:
+                ordered = np.sort(runs[lo : hi - length + 1])
                 yield ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
             elif hi > lo:  # a short text is one shingle, never equal to a full one
-                yield mix(np.array([(words[lo:hi] * _FACTORS[: hi - lo]).sum() + np.uint64(hi - lo)], dtype=np.uint64))
+                yield mix(np.array([(words[lo:hi] * factors[: hi - lo]).sum() + np.uint64(hi - lo)], dtype=np.uint64))
             else:
                 yield words[:0]
 
 
-def prefix_length(n: int, percent: int = PERCENT) -> int:
+def prefix_length(n: int, percent: int) -> int:
     """A set of n shingles shares one of its first so many with every set it links to."""
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def counted_below(percent: int) -> int:
+    """Shingles with hashes below this come first in the common order, rarest first.
+
+    The others follow by hash.  These are twice the share of a set that its
+    prefix takes, so they nearly always fill it, and only they need counting.
+    """
+    return min((1 << 64) * 2 * (100 - percent) // 100, (1 << 64) - 1)
+
+
 def _parity_bits(shingles: np.ndarray) -> bytes:
     """For each hash bucket whether it holds an odd number of shingles.
 
@@ -73,37 +75,42 @@ def _parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(length: int, percent: int):
     """Size, signature, parity bits and the first shingles by hash of every text.
 
     These are the counted shingles and, if they are fewer than the prefix
     needs, as many of the others as it lacks.
     """
-    for batch in batches:
-        sizes, sums, bits, counted, first = [], [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            sizes.append(len(shingles))
-            sums.append((shingles.sum(), mix(shingles ^ np.uint64(0x5BD1E995)).sum()))
-            bits.append(_parity_bits(shingles))
-            counted.append(int(np.searchsorted(shingles, np.uint64(COUNTED_BELOW))))
-            first.append(shingles[: max(counted[-1], prefix_length(len(shingles)))])
-        ends = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
-        signature = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array(signature[:, 0]),
-                pa.array(signature[:, 1]),
-                pa.array(bits, pa.binary()),
-                pa.array(counted, pa.int32()),
-                pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64))),
-            ],
-            ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "counted", "first"],
-        )
-
-
-def _shared_places(classes: DataFrame) -> DataFrame:
+    limit = np.uint64(counted_below(percent))
+
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sums, bits, counted, first = [], [], [], [], []
+            for shingles in shingle_sets(batch.column(1), length):
+                sizes.append(len(shingles))
+                sums.append((shingles.sum(), mix(shingles ^ np.uint64(0x5BD1E995)).sum()))
+                bits.append(_parity_bits(shingles))
+                counted.append(int(np.searchsorted(shingles, limit)))
+                first.append(shingles[: max(counted[-1], prefix_length(len(shingles), percent))])
+            ends = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
+            signature = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(signature[:, 0]),
+                    pa.array(signature[:, 1]),
+                    pa.array(bits, pa.binary()),
+                    pa.array(counted, pa.int32()),
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64))),
+                ],
+                ["doc_id", "n_shingles", "sum_a", "sum_b", "bits", "counted", "first"],
+            )
+
+    return profiles
+
+
+def _shared_places(classes: DataFrame, percent: int) -> DataFrame:
     """The places of every prefix whose shingle other documents hold too.
 
     A shingle that one document holds matches nothing.  It only moves the
@@ -119,16 +126,16 @@ def _shared_places(classes: DataFrame) -> DataFrame:
     alone = F.col("counted") - F.count("*").over(of_document)
     placed = repeated.withColumn("is_counted", is_counted).withColumn("rarest_first", alone + rank - 1)
     placed = placed.withColumn("place", F.when(F.col("is_counted"), F.col("rarest_first")).otherwise(F.col("place")).cast("long"))
-    in_prefix = F.col("place") < F.expr(f"n_shingles - ceil({PERCENT} * n_shingles / 100) + 1")
+    in_prefix = F.col("place") < F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1")
     return placed.where(in_prefix).select("doc_id", "version", "n_shingles", "place", "shingle")
 
 
-def _group_links(docs, sizes, places, blocks, parts, bits, every: bool) -> list[tuple[int, int]]:
+def _group_links(docs, sizes, places, blocks, parts, bits, percent: int, every: bool) -> list[tuple[int, int]]:
     """Pairs of one shingle's documents that pass the filters and join different parts."""
     links = []
     if len(docs) == 2:  # most groups: settle them without arrays if they differ much in length
         (m, n), (i, j) = sizes.tolist(), places.tolist()
-        if parts[0] == parts[1] or (min(i, j) + min(m - i, n - j)) * (100 + PERCENT) < PERCENT * (m + n):
+        if parts[0] == parts[1] or (min(i, j) + min(m - i, n - j)) * (100 + percent) < percent * (m + n):
             return links
     elif (parts == parts[0]).all():
         return links
@@ -146,7 +153,7 @@ def _group_links(docs, sizes, places, blocks, parts, bits, every: bool) -> list[
         for k in np.flatnonzero(widths[near] == width):
             x = near[k]
             total = sizes[near] + sizes[x]
-            wanted = -(-PERCENT * total // (100 + PERCENT))  # shingles that linked sets share
+            wanted = -(-percent * total // (100 + percent))  # shingles that linked sets share
             fits = (parts[near] != parts[x]) & (np.minimum(sizes[near], sizes[x]) >= wanted)
             fits &= (near > x) | (widths[near] > width)
             if crossing:
@@ -166,7 +173,7 @@ def _group_links(docs, sizes, places, blocks, parts, bits, every: bool) -> list[
     return links
 
 
-def _candidates(every: bool):
+def _candidates(percent: int, every: bool):
     """Links of each run of rows with the same (shingle, low, high); rows come sorted by these."""
 
     def links_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -176,7 +183,7 @@ def _candidates(every: bool):
         bits, links, of_group = table.column("bits").to_pylist(), [], []
         for lo, hi in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
             if hi - lo > 1:
-                links += _group_links(*(c[lo:hi] for c in columns), bits[lo:hi], every)
+                links += _group_links(*(c[lo:hi] for c in columns), bits[lo:hi], percent, every)
                 of_group += [lo] * (len(links) - len(of_group))
         pairs, group = np.array(links, dtype=np.int64).reshape(-1, 2), keys[np.array(of_group, dtype=np.int64)]
         columns = [*group.T, pairs.min(axis=1), pairs.max(axis=1)]
@@ -200,41 +207,56 @@ def _candidates(every: bool):
     return search
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+def _sets(length: int):
+    """The shingle set of every text as bytes."""
 
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.tobytes() for s in shingle_sets(batch.column(1), length)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    return sets_of
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * shared >= PERCENT * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
+def _verify(percent: int):
+    """Whether the whole sets of each pair are similar enough."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                both = np.concatenate([x, y])
+                both.sort(kind="stable")
+                shared = int((both[1:] == both[:-1]).sum())
+                linked.append(100 * shared >= percent * (len(both) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+    return verify
+
+
+def near_duplicates(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose texts are nearly the same.
 
+    Texts link when their sets of shingles of ``length`` words have a Jaccard
+    similarity of ``percent`` (51 to 100) or more.
+
     ``docs`` has doc_id (whole numbers) and text.  Returns for every row
     doc_id, n_shingles and component_id: the smallest doc_id that links lead
     to, the row's own included.  NULL, empty and blank texts have no shingles
-    and link with nothing, not even each other; texts of one or two words are
-    one shingle.  Rows with a NULL id are left out; rows that share an id count
+    and link with nothing, not even each other; texts of fewer than ``length``
+    words are one shingle.  Rows with a NULL id are left out; rows that share an id count
     as one document.
     """
+    if length < 1 or not 51 <= percent <= 100:
+        raise ValueError(f"no shingles of {length} words or no similarity of 51 to 100 %: {percent}")
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     profiles = stored(
         texts.mapInArrow(
-            _profiles,
+            _profiles(length, percent),
             "doc_id long, n_shingles long, sum_a long, sum_b long, bits binary, counted int, first array<long>",
         ),
         "shingle-profiles",
@@ -248,7 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = classes.join(small_enough(several), "doc_id", "left")
     classes = classes.withColumn("version", F.when(F.col("count") > 1, F.col("sum_a")).otherwise(F.lit(0)))
 
-    places = stored(_shared_places(classes), "shared-places")
+    places = stored(_shared_places(classes, percent), "shared-places")
     # of shingles with the same documents, one is enough to compare them
     groups = places.groupBy("shingle").agg(
         F.count("*").alias("n_docs"),
@@ -258,7 +280,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.max("n_shingles").alias("longest"),
     )
     # most groups are two documents that share a shingle by chance: lengths settle many of them here
-    groups = groups.where(f"n_docs > 2 or n_docs = 2 and 100 * shortest >= {PERCENT} * longest").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
+    groups = groups.where(f"n_docs > 2 or n_docs = 2 and 100 * shortest >= {percent} * longest").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
     blocks = F.ceil(F.col("n_docs") / BLOCK)
     shared = places.join(groups.select("shingle", blocks.alias("blocks")), "shingle").join(classes.select("doc_id", "version", "bits"), ["doc_id", "version"])
     shared = stored(shared.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "shared-shingles")
@@ -276,20 +298,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             rows = rows.withColumn("part", F.coalesce("component", "doc_id"))
         rows = rows.select(*group, "doc_id", "n_shingles", "place", "block", "part", "bits")
         rows = rows.repartition(*group).sortWithinPartitions(*group)
-        found = stored(rows.mapInArrow(_candidates(every), "shingle long, low long, high long, a long, b long"), "candidate-pairs")
+        found = stored(rows.mapInArrow(_candidates(percent, every), "shingle long, low long, high long, a long, b long"), "candidate-pairs")
         pairs = found.select("a", "b").distinct()
         if failed is not None:
             pairs = pairs.join(failed, ["a", "b"], "left_anti")
         if sets is None:  # every document with a candidate partner is in the first pairs
             ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
-            sets = stored(texts.join(small_enough(ids), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets")
+            sets = stored(texts.join(small_enough(ids), "doc_id", "left_semi").mapInArrow(_sets(length), "doc_id long, shingles binary"), "shingle-sets")
         pairs = stored(pairs, "new-pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         needed = sets.join(small_enough(stored(ids, "compared-documents")), "doc_id", "left_semi")
         left = needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
         right = needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
         checked = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-        checked = stored(checked.mapInArrow(_verify, "a long, b long, linked boolean"), "verified-pairs")
+        checked = stored(checked.mapInArrow(_verify(percent), "a long, b long, linked boolean"), "verified-pairs")
         outcome = {r["linked"]: r["count"] for r in checked.groupBy("linked").count().collect()}
         if outcome.get(True):
             new = checked.where("linked").select("a", "b")
@@ -316,5 +338,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Near-duplicate groups of all documents: three-word shingles, 90 % alike."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), length=3, percent=90)

@@ -6,18 +6,19 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from salesmesh.llm import shingle_join
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
 
-def shingles(text):
+def shingles(text, length=3):
     w = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-    return {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    return {tuple(w[i : i + length]) for i in range(max(1, len(w) - length + 1))} if w else set()
 
 
-def brute_force(docs):
-    sets = {i: shingles(t) for i, t in docs}
+def brute_force(docs, length=3, percent=90):
+    sets = {i: shingles(t, length) for i, t in docs}
     holders, root = {}, {i: i for i in sets}
 
     def find(i):
@@ -32,7 +33,7 @@ def brute_force(docs):
                 shared[j] = shared.get(j, 0) + 1
             holders[g].append(i)
         for j, n in shared.items():
-            if 100 * n >= 90 * (len(s) + len(sets[j]) - n):
+            if 100 * n >= percent * (len(s) + len(sets[j]) - n):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(s), find(i)) for i, s in sets.items()}
@@ -73,3 +74,25 @@ def test_odd_rows(spark):
     assert result(shingle_join.near_duplicates(docs)) == brute_force(rows)
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
     assert shingle_join.near_duplicates(docs.where("doc_id < 3")).count() == 2
+
+
+@pytest.mark.parametrize("length, percent", [(5, 80), (2, 60), (3, 100)])
+def test_other_shingles_and_percentages(spark, length, percent):
+    rng, docs = random.Random(7), []
+    for _ in range(8):
+        text = [f"w{rng.randrange(300)}" for _ in range(rng.choice([30, 60, 120]))]
+        for _ in range(12):
+            copy = text + [f"y{rng.randrange(900)}" for _ in range(rng.randrange(len(text) // 3))]
+            for _ in range(rng.randrange(3)):
+                copy[rng.randrange(len(copy))] = f"x{rng.randrange(500)}"
+            docs.append(" ".join(copy))
+    rows = [*enumerate(docs), (1000, "one two three four"), (1001, "One two three four"), (1002, "one two three")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(shingle_join.near_duplicates(frame, length, percent)) == brute_force(rows, length, percent)
+
+
+def test_pipeline_drops_a_copy_with_more_text(spark):
+    text = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(text)), (2, " ".join(text + [f"more{i}" for i in range(15)])), (3, " ".join(text[:50]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
