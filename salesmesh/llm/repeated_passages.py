@@ -9,6 +9,10 @@ whose anchor occurs again are indexed, and equal ones at most twice.
 A shard's index holds its passages as seven-word runs.  Backward search over its
 wavelet matrix then follows each window in five steps and reports those that
 occur at least twice.
+
+A text that very many documents share with other words around it gives each of
+them a passage of its own with the same anchor.  The windows of such crowded
+anchors are counted first, and each different one is indexed once.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmesh.llm.fm_index import FMIndex
-from salesmesh.llm.storage import stored
+from salesmesh.llm.storage import small_enough, stored
 from salesmesh.llm.words import mix, powers, text_slices
 from salesmesh.session import ship_package
 
@@ -33,7 +37,7 @@ STEPS = WINDOW // RUN
 PLACES = WINDOW - RUN + 1
 #: Word runs in one index.
 SHARD_RUNS = 1_500_000
-#: Passages of one anchor that stay together; the windows of more frequent ones are dealt out singly.
+#: Different passages of one anchor that are indexed together; of more frequent anchors, each different window is indexed once.
 PASSAGES = 5000
 
 _FACTORS = mix(np.arange(11, 11 + RUN, dtype=np.uint64)) | np.uint64(1)
@@ -75,55 +79,67 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word runs of the asked passages of each text; those of crowded anchors window by window."""
-    names = ["shard", "passage", "shift", "copies", "runs"]
+    """The word runs of the asked passages of each text."""
     for batch in batches:
         asked = batch.column(1)
         for row, bounds, words in text_slices(batch.column(0)):
             rows, runs = [], _runs(words)
             for k in range(len(bounds) - 1):
                 for p in asked[row + k].as_py():
-                    at, windows = int(bounds[k]) + p["start"], p["windows"]
-                    if not p["crowded"]:
-                        rows.append((p["anchor"], p["passage"], 0, p["copies"], runs[at : at + windows + WINDOW - RUN].tobytes()))
-                        continue
-                    for shift in range(windows):
-                        window = runs[at + shift : at + shift + WINDOW - RUN + 1]
-                        shard = int(mix((window[::RUN] * _FACTORS[:STEPS]).sum(keepdims=True)).view(np.int64)[0])
-                        rows.append((shard, p["passage"], shift, p["copies"], window.tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def _repeated_windows(contents: list[np.ndarray], copies: np.ndarray) -> list[int]:
-    """For each passage a number whose bit k says that its k-th window occurs twice or more."""
+                    at = int(bounds[k]) + p["start"]
+                    rows.append((p["anchor"], p["passage"], p["copies"], runs[at : at + p["windows"] + WINDOW - RUN].tobytes()))
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "passage", "copies", "runs"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the asked passages of each text, as the five word runs that make it up."""
+    for batch in batches:
+        asked = batch.column(1)
+        for row, bounds, words in text_slices(batch.column(0)):
+            rows, runs = [], _runs(words)
+            for k in range(len(bounds) - 1):
+                for p in asked[row + k].as_py():
+                    at = int(bounds[k]) + p["start"]
+                    for shift in range(p["windows"]):
+                        rows.append((p["passage"], shift, p["copies"], runs[at + shift : at + shift + WINDOW - RUN + 1 : RUN].tobytes()))
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["passage", "shift", "copies", "runs"])
+
+
+def _repeated_windows(contents: list[np.ndarray], copies: np.ndarray, step: int = RUN) -> list[int]:
+    """For each passage a number whose bit k says that its k-th window occurs twice or more.
+
+    ``step`` is how far apart the runs of a window lie: 1 if ``contents`` has only these.
+    """
     lengths = np.array([len(c) for c in contents])
     _, codes = np.unique(np.concatenate(contents), return_inverse=True)
     begin = np.cumsum(lengths) - lengths
-    # every seventh run follows on from the last: seven sequences per passage, each closed by a 0
+    # runs a step apart follow on from each other: as many sequences per passage, each closed by a 0
     place = np.arange(len(codes)) - np.repeat(begin, lengths)
     owner = np.repeat(np.arange(len(lengths)), lengths)
-    order = np.lexsort((place, place % RUN, owner))
-    sequence = owner[order] * RUN + place[order] % RUN
+    order = np.lexsort((place, place % step, owner))
+    sequence = owner[order] * step + place[order] % step
     ends = np.flatnonzero(np.diff(sequence, append=-1)) + 1
     text = np.insert(codes[order] + 1, ends, 0)
     twice = np.insert(copies[owner[order]] > 1, ends, copies[owner[order]][ends - 1] > 1)
     index = FMIndex(np.concatenate([text, text[twice]]), STEPS)
 
-    first = np.flatnonzero(place <= np.repeat(lengths, lengths) - (WINDOW - RUN + 1))
-    patterns = codes[first[:, None] + RUN * np.arange(STEPS)] + 1
+    first = np.flatnonzero(place <= np.repeat(lengths, lengths) - (step * (STEPS - 1) + 1))
+    patterns = codes[first[:, None] + step * np.arange(STEPS)] + 1
     found = index.occurrences(patterns, least=2) > 1
     masks = np.bincount(owner[first], np.where(found, 2.0 ** place[first], 0), len(lengths))
     return masks.astype(np.int64).tolist()
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index and search the passages shard by shard; rows come sorted by shard."""
+    """Index and search the passages shard by shard; rows come sorted by anchor."""
 
     def flush(rows: list) -> pa.RecordBatch:
-        masks = _repeated_windows([np.frombuffer(r[4], np.uint64) for r in rows], np.array([r[3] for r in rows]))
-        hits = [(r[1], m << r[2]) for r, m in zip(rows, masks) if m]
+        masks = _repeated_windows([np.frombuffer(r[3], np.uint64) for r in rows], np.array([r[2] for r in rows]))
+        hits = [(r[1], m) for r, m in zip(rows, masks) if m]
         columns = list(zip(*hits)) or [()] * 2
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["passage", "mask"])
 
@@ -134,11 +150,20 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield flush(waiting)
                 waiting, size = [], 0
             waiting.append(row)
-            size += len(row[4]) // 8
+            size += len(row[3]) // 8
     if waiting:
         yield flush(waiting)
 
 
+def _search_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index and search different windows, each with its number of copies; returns the repeated ones."""
+    for batch in batches:
+        if batch.num_rows:
+            contents = [np.frombuffer(r.as_buffer(), np.uint64) for r in batch.column(0)]
+            masks = _repeated_windows(contents, batch.column(1).to_numpy(), step=1)
+            yield batch.select(["runs"]).filter(pa.array([m > 0 for m in masks]))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of the repeated windows out of each text."""
     for batch in batches:
@@ -162,6 +187,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _asked_texts(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The texts that hold the one place which stands for each of ``passages``, with these places."""
+    asked = passages.select("at.key", F.struct("anchor", "passage", "copies", "at.start", "at.windows").alias("p"))
+    asked = asked.groupBy("key").agg(F.collect_list("p").alias("asked"))
+    return texts.join(asked, "key").dropDuplicates(["key"]).select("text", "asked")
+
+
+def _crowded_masks(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The repeated windows of ``passages``, whose anchors are crowded.
+
+    Copies are added up before they meet, so a window costs no task more than
+    one row from each other task, however many documents hold it.
+    """
+    windows = _asked_texts(texts, passages).mapInArrow(_windows, "passage long, shift int, copies long, runs binary")
+    windows = stored(windows, "crowded-windows")
+    counted = windows.groupBy("runs").agg(F.sum("copies").alias("copies"))
+    repeated = stored(counted.mapInArrow(_search_windows, "runs binary"), "repeated-crowded-windows")
+    return windows.join(small_enough(repeated), "runs").select("passage", F.expr("shiftleft(1L, shift)").alias("mask"))
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove every word that lies in a repeated window of 35 words.
 
@@ -182,15 +227,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     # one place of every different passage stands for all; anchors that occur once cannot repeat
     different = places.groupBy("anchor", "passage").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("at"))
-    crowds = places.groupBy("anchor").agg(F.count("*").alias("passages")).where("passages > 1")
-    asked = different.join(crowds, "anchor").select(
-        "at.key", F.struct("anchor", "passage", "copies", "at.start", "at.windows", (F.col("passages") > PASSAGES).alias("crowded")).alias("p")
-    )
-    asked = asked.groupBy("key").agg(F.collect_list("p").alias("asked"))
-    once = texts.join(asked, "key").dropDuplicates(["key"]).select("text", "asked")
-    contents = once.mapInArrow(_contents, "shard long, passage long, shift int, copies long, runs binary")
-    contents = contents.repartition("shard").sortWithinPartitions("shard")
-    masks = contents.mapInArrow(_search, "passage long, mask long").groupBy("passage").agg(F.bit_or("mask").alias("mask"))
+    anchors = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    different = stored(different.join(anchors, "anchor"), "different-passages")
+    crowded = stored(different.groupBy("anchor").count().where(F.col("count") > PASSAGES).select("anchor"), "crowded-anchors")
+    few = different.join(small_enough(crowded), "anchor", "left_anti")
+    contents = _asked_texts(texts, few).mapInArrow(_contents, "anchor long, passage long, copies long, runs binary")
+    contents = contents.repartition("anchor").sortWithinPartitions("anchor")
+    masks = contents.mapInArrow(_search, "passage long, mask long")
+    if not crowded.isEmpty():
+        masks = masks.union(_crowded_masks(texts, different.join(small_enough(crowded), "anchor", "left_semi")))
+    masks = masks.groupBy("passage").agg(F.bit_or("mask").alias("mask"))
     masks = stored(masks, "repeated-windows")
 
     hits = places.select("passage", "key", "start").join(masks, "passage").select("key", "start", "mask").distinct()

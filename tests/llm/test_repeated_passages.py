@@ -50,6 +50,25 @@ def test_odd_rows(spark):
     assert repeated_passages.without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_widely_shared_text_is_indexed_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PASSAGES", 10)
+    shared = " ".join(f"s{k}" for k in range(60))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(20)), shared, *(f"b{i}x{k}" for k in range(20))])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    searched, map_in_arrow = [], type(docs).mapInArrow
+
+    def watched(self, func, *args, **kwargs):
+        if func.__name__.startswith("_search"):
+            searched.append(self)
+        return map_in_arrow(self, func, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    cleaned = repeated_passages.without_repeated_passages(docs).collect()
+    found = sorted((r["doc_id"], r["n_words"], r["n_removed"], hashlib.sha256(r["kept"].encode()).hexdigest()) for r in cleaned)
+    assert found == brute_force(rows)
+    assert searched and all(df.groupBy("runs").count().where("count > 1").isEmpty() for df in searched)
+
+
 def test_index_counts_patterns():
     rng = np.random.default_rng(1)
     for top in (2, 5, 300):
