@@ -10,6 +10,8 @@ _ALNUM = _DIGITS + _UPPER + _UPPER.lower()
 _NAMES = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "auth", "client_secret", "db_password", "access_key", "credentials", "private_key", "Bearer", "Authorization: Bearer"]
 _JOINS = [" = ", "=", ": ", ":", ' = "', '="', '": "', "='", " "]
 _SYLLABLES = ["an", "the", "tion", "er", "ist", "que", "lo", "ment", "und", "ra", "in", "el"]
+_PLAIN = ["correct", "horse", "river", "window", "purple", "garden", "silver", "monkey", "winter", "coffee", "dragon", "little", "summer", "battle"]
+_PROSE = ["required", "optional", "string", "expired", "of", "is", "the", "and", "for", "holder", "missing", "invalid", "authentication", "description", "responsibilities", "to", "information", "was"]
 
 
 def _draw(rng: random.Random, letters: str, length: int) -> str:
@@ -33,6 +35,17 @@ def _secret(rng: random.Random) -> str:
     )()
 
 
+def _letters(rng: random.Random) -> str:
+    """A secret without digits."""
+    return rng.choice(
+        [
+            lambda: "".join(rng.choices(_PLAIN, k=rng.randint(3, 5))),
+            lambda: _draw(rng, _UPPER.lower(), rng.randint(16, 32)),
+            lambda: _draw(rng, _UPPER + _UPPER.lower(), rng.randint(16, 44)),
+        ]
+    )()
+
+
 def _harmless(rng: random.Random) -> str:
     def word() -> str:
         return _words(rng, 1) or "one"
@@ -47,6 +60,8 @@ def _harmless(rng: random.Random) -> str:
             lambda: f"{word()}_{rng.randint(1, 9999)}.{rng.choice(['jpg', 'html', 'csv', 'py'])}",
             lambda: f"v{rng.randint(0, 20)}.{rng.randint(0, 20)}.{rng.randint(0, 20)}-{rng.choice(['beta', 'rc1', 'final'])}",
             lambda: f"{word()}{rng.randint(1, 999)}",
+            lambda: f"{rng.choice(_NAMES)}{rng.choice([' ', ' ', ': ', ' = '])}{rng.choice(_PROSE)} {word()}",
+            lambda: "".join(w.title() for w in rng.choices(_PLAIN, k=rng.randint(2, 5))),
         ]
     )()
 
@@ -60,7 +75,7 @@ def example_lines(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
         for _ in range(rng.randint(1, 2)):
             if rng.random() < 0.45:
                 lead = rng.choice(_NAMES) + rng.choice(_JOINS) if rng.random() < 0.8 else ""
-                value = _secret(rng)
+                value = _letters(rng) if lead and rng.random() < 0.3 else _secret(rng)
                 start = len(text) + 1 + len(lead)
                 spans.append((start, start + len(value)))
                 text = f"{text} {lead}{value}" + ('"' if lead.endswith('"') else "'" if lead.endswith("'") else "")

@@ -2,11 +2,11 @@
 
 The patterns find assignments to password-like names, cloud access ids and long
 hexadecimal strings.  A linear-chain conditional random field then tags the
-tokens around every number-bearing word as secret begin, inside or outside,
-from their shape, their neighbours and features of the whole text, and the
-best tag sequence is decoded by Viterbi.  Only tokens of eight or more
-characters with a digit may be tagged as a secret, so text without digits
-needs no decoding.
+tokens around credential names, long mixed-case words and long words with
+digits as secret begin, inside or outside, from their shape, their neighbours
+and features of the whole text, and the best tag sequence is decoded by
+Viterbi.  Any token may be tagged, also one of letters only; the learned
+weights decide.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,11 @@ KINDS = ("assign", "access", "hex", "tagged")
 _TOKEN = re.compile(r"[\w+/.@~-]*\w=*|[^\w\s]", re.A)
 _DIGIT = re.compile(r"[0-9]\S*")
 _NAME = re.compile(r"pass|pwd|secret|token|key|auth|cred|bearer", re.I)
+_SIGNS, _GIVEN = frozenset(":='\""), frozenset(":=")
 _LINK = re.compile(r"https?:|www\.|@|//", re.I)
-#: Characters around a number-bearing word that are tagged together with it.
+_LETTERS = re.compile(r"[A-Za-z+/_-]{16,}")
+_MIXED = re.compile(r"[a-z][A-Z]")
+#: Characters around a name or word that are tagged together with it.
 AROUND = 48
 OUTSIDE, BEGIN, INSIDE = range(3)
 TRAINING_LINES = 2000
@@ -48,10 +51,11 @@ def base_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(spans)
 
 
-def _may_be_secret(token: str) -> bool:
+def _long_with_digit(token: str) -> bool:
     return len(token) >= 8 and any("0" <= c <= "9" for c in token)
 
 
+@lru_cache(1 << 16)
 def _shape(token: str) -> list[str]:
     """Features of one token's own characters."""
     if len(token) == 1 and not token.isalnum():
@@ -62,6 +66,9 @@ def _shape(token: str) -> list[str]:
     if digits:
         turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
         found += [f"turns {min(turns, 6)}", f"variety {min(len(set(token)) // 4, 5)}"]
+    elif len(token) >= 8:
+        turns = sum(a.isupper() != b.isupper() for a, b in zip(token[1:], token[2:]))
+        found += [f"case turns {min(turns * 8 // len(token), 5)}", f"letters {min(len(token) // 4, 8)}"]
     if "." in token.strip("."):
         found.append("dotted")
     if _LINK.search(token):
@@ -72,7 +79,7 @@ def _shape(token: str) -> list[str]:
 def token_features(tokens: list[str], context: list[str]) -> list[list[str]]:
     """Features of every token: its shape, its neighbours and the ``context`` of the text."""
     shapes = [_shape(t) for t in tokens]
-    named = ["name" if _NAME.search(t) and not _may_be_secret(t) else "" for t in tokens]
+    named = ["name" if _NAME.search(t) and not _long_with_digit(t) else "" for t in tokens]
     rows = []
     for i, shape in enumerate(shapes):
         row = ["bias", *shape]
@@ -81,9 +88,14 @@ def token_features(tokens: list[str], context: list[str]) -> list[list[str]]:
             row.append(f"{step} {shapes[j][0]}" if 0 <= j < len(tokens) else f"{step} edge")
         if any(named[max(0, i - 4) : i]):
             row.append("after a name")
+        j = i - 1
+        while j >= 0 and tokens[j] in _SIGNS:
+            j -= 1
+        if j >= 0 and named[j] and tokens[i] not in _SIGNS:
+            row.append(f"{'given' if _GIVEN.intersection(tokens[j + 1 : i]) else 'next'} to a name {shape[0]} {min(len(tokens[i]) // 4, 6)}")
         if any(_LINK.search(t) for t in tokens[max(0, i - 4) : i]):
             row.append("in a link")
-        rows.append(row + [f"{c} {_may_be_secret(tokens[i])}" for c in context])
+        rows.append(row + [f"{c} {_long_with_digit(tokens[i])}" for c in context])
     return rows
 
 
@@ -165,9 +177,6 @@ class SecretTagger:
         best, came = np.array([0.0, -1e9, -1e9]), []
         for i, row in enumerate(token_features(tokens, context)):
             score = self.weights[[self.index[f] for f in row if f in self.index]].sum(axis=0)
-            if not _may_be_secret(tokens[i]):
-                # a single sign may join the parts of a secret, but not begin it
-                score = score + np.array([0, -1e6, 0 if len(tokens[i]) == 1 else -1e6])
             through = best[:, None] + self.moves
             came.append(through.argmax(axis=0))
             best = through.max(axis=0) + score
@@ -178,22 +187,28 @@ class SecretTagger:
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The (start, end) of the secrets tagged in a whole text."""
-        regions: list[list[int]] = []
+        hints = [(m.start(), m.end() + AROUND) for m in _NAME.finditer(text)]  # secrets follow their names
+        hints += [(m.start() - AROUND, m.end() + AROUND) for m in _LETTERS.finditer(text) if _MIXED.search(m[0])]
         for m in _DIGIT.finditer(text):
-            if m.end() - m.start() < 2 and regions and m.start() < regions[-1][1]:
-                continue
-            lo, hi = max(0, m.start() - AROUND), m.end() + AROUND
+            lo = m.start()
+            while lo and not text[lo - 1].isspace() and m.end() - lo < 8:
+                lo -= 1
+            if m.end() - lo >= 8:
+                hints.append((m.start() - AROUND, m.end() + AROUND))
+        regions: list[list[int]] = []
+        for lo, hi in sorted(hints):
             if regions and lo <= regions[-1][1]:
                 regions[-1][1] = max(hi, regions[-1][1])
             else:
-                regions.append([lo, hi])
-        found, context = [], None
+                regions.append([max(0, lo), hi])
+        found, context, done = [], None, 0
         for lo, hi in regions:
             while lo and not text[lo - 1].isspace() and hi - lo < 10 * AROUND:  # begin with a whole word
                 lo -= 1
+            while hi < len(text) and not text[hi - 1].isspace() and hi - lo < 10 * AROUND:  # and end with one
+                hi += 1
+            lo, done = max(lo, done), hi
             tokens = list(_TOKEN.finditer(text, lo, min(hi, len(text))))
-            if not any(_may_be_secret(m[0]) for m in tokens):
-                continue
             context = context or text_context(text)
             tags = self.decode([m[0] for m in tokens], context)
             for m, tag in zip(tokens, tags):
