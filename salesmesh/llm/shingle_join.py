@@ -7,13 +7,16 @@ that may differ), and the join looks at no other pairs:
 
 1. Documents with the same set form a class; one of each class goes on.
 2. Classes are joined on the shingles of their prefixes.  Tasks hold the
-   documents of a shingle (in blocks, if they are many) and drop pairs by
+   documents of a shingle (in random blocks, if they are many) and drop pairs by
    length, by position and by a lower bound on how far the sets differ, the
    suffix filter.  Of what is left they emit only links that join parts not
    connected yet, so copies do not multiply into all their pairs.
 3. Each emitted pair is verified once on the whole sets, and verified links are
-   merged into components.  Where a pair failed, the parts it would have
-   joined are compared again, in the end pair by pair, so no link is lost.
+   merged into components.
+4. Where a pair failed or documents were in different blocks, links may be
+   missing between components.  The documents concerned are gathered in clusters
+   and compared once more with their whole sets at hand, except within a
+   component.  This settles every pair, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from salesmesh.session import ship_package
 
 #: Documents of one shingle that a task compares with each other.
 BLOCK = 2000
+#: Shingles of a cluster's documents that a task holds twice at most, at 8 bytes each.
+CLUSTER_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -64,13 +69,13 @@ def counted_below(percent: int) -> int:
     return min((1 << 64) * 2 * (100 - percent) // 100, (1 << 64) - 1)
 
 
-def _parity_bits(shingles: np.ndarray) -> bytes:
+def _parity_bits(shingles: np.ndarray, each: int = 2) -> bytes:
     """For each hash bucket whether it holds an odd number of shingles.
 
-    Two sets differ in at least as many shingles as buckets.  With at least
-    twice as many buckets as shingles the bound is close.
+    Two sets differ in at least as many shingles as buckets.  The more buckets
+    there are for each shingle, the closer is the bound.
     """
-    buckets = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    buckets = 1 << max(6, (each * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -130,15 +135,25 @@ def _shared_places(classes: DataFrame, percent: int) -> DataFrame:
     return placed.where(in_prefix).select("doc_id", "version", "n_shingles", "place", "shingle")
 
 
-def _group_links(docs, sizes, places, blocks, parts, bits, percent: int, every: bool) -> list[tuple[int, int]]:
-    """Pairs of one shingle's documents that pass the filters and join different parts."""
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingles have a Jaccard similarity of ``percent`` or more."""
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _links(docs, sizes, places, blocks, parts, bits, percent: int, sets=None) -> list[tuple[int, int]]:
+    """Pairs of documents that pass the filters and join different parts.
+
+    Documents of the same part or, unless all are in one, of the same block are not compared.
+    With ``sets`` each pair is also verified, so that the parts are joined by links alone.
+    """
     links = []
-    if len(docs) == 2:  # most groups: settle them without arrays if they differ much in length
+    if len(docs) == 2 and sets is None:  # most groups: settle them without arrays if they differ much in length
         (m, n), (i, j) = sizes.tolist(), places.tolist()
-        if parts[0] == parts[1] or (min(i, j) + min(m - i, n - j)) * (100 + percent) < percent * (m + n):
+        if (min(i, j) + min(m - i, n - j)) * (100 + percent) < percent * (m + n):
             return links
-    elif (parts == parts[0]).all():
-        return links
     parts = parts.copy()
     widths = np.array([len(b) for b in bits])
     crossing = blocks.min() != blocks.max()
@@ -166,43 +181,69 @@ def _group_links(docs, sizes, places, blocks, parts, bits, percent: int, every:
                 continue
             apart = np.bitwise_count(table[fits] ^ table[k]).sum(axis=1, dtype=np.int64)
             for y in near[fits[apart <= total[fits] - 2 * wanted[fits]]]:
-                if parts[y] != parts[x]:
+                if parts[y] != parts[x] and (sets is None or alike(sets[x], sets[y], percent)):
                     links.append((docs[x], docs[y]))
-                    if not every:
-                        parts[parts == parts[y]] = parts[x]
+                    parts[parts == parts[y]] = parts[x]
     return links
 
 
-def _candidates(percent: int, every: bool):
-    """Links of each run of rows with the same (shingle, low, high); rows come sorted by these."""
+def _groups(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
+    """Tables of whole groups from rows that come sorted by ``key``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*waiting, batch])
+        columns = [table.column(c).to_numpy() for c in key]
+        done = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns])))  # the last group may go on in the next batch
+        if done:
+            yield table.slice(0, done)
+        waiting = table.slice(done).combine_chunks().to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
 
-    def links_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys = np.column_stack([table.column(c).to_numpy() for c in ("shingle", "low", "high")])
-        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-        columns = [table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "place", "block", "part")]
-        bits, links, of_group = table.column("bits").to_pylist(), [], []
-        for lo, hi in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-            if hi - lo > 1:
-                links += _group_links(*(c[lo:hi] for c in columns), bits[lo:hi], percent, every)
+def _bounds(table: pa.Table, *key: str) -> list[tuple[int, int]]:
+    """First and last row (exclusive) of every group of two rows or more."""
+    columns = [table.column(c).to_numpy() for c in key]
+    starts = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]))
+    ends = np.append(starts[1:], len(table))
+    several = ends - starts > 1
+    return list(zip(starts[several].tolist(), ends[several].tolist()))
+
+
+def _candidates(percent: int):
+    """Pairs of each (shingle, block) that may link, enough to connect all that may; rows come sorted by these."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches, "shingle", "block"):
+            shingles, docs, sizes, places = (table.column(c).to_numpy() for c in ("shingle", "doc_id", "n_shingles", "place"))
+            bits, links, of_group = table.column("bits").to_pylist(), [], []
+            for lo, hi in _bounds(table, "shingle", "block"):
+                one_block, apart = np.zeros(hi - lo, dtype=np.int8), np.arange(hi - lo)
+                links += _links(docs[lo:hi], sizes[lo:hi], places[lo:hi], one_block, apart, bits[lo:hi], percent)
                 of_group += [lo] * (len(links) - len(of_group))
-        pairs, group = np.array(links, dtype=np.int64).reshape(-1, 2), keys[np.array(of_group, dtype=np.int64)]
-        columns = [*group.T, pairs.min(axis=1), pairs.max(axis=1)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "low", "high", "a", "b"])
+            pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+            columns = [shingles[np.array(of_group, dtype=np.int64)], pairs.min(axis=1), pairs.max(axis=1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "a", "b"])
+
+    return search
+
+
+def _cluster_links(percent: int):
+    """Verified links between the components of each (cluster, low, high); rows come sorted by these."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([*waiting, batch])
-            key = [table.column(c).to_numpy() for c in ("shingle", "low", "high")]
-            open_ = np.logical_and.reduce([k == k[-1] for k in key])
-            done = int(np.argmax(open_))  # the last group may go on in the next batch
-            if done:
-                yield from links_of(table.slice(0, done))
-            waiting = table.slice(done).combine_chunks().to_batches()
-        if waiting:
-            yield from links_of(pa.Table.from_batches(waiting))
+        for table in _groups(batches, "cluster", "low", "high"):
+            docs, blocks, parts = (table.column(c).to_numpy() for c in ("doc_id", "block", "component"))
+            links = []
+            for lo, hi in _bounds(table, "cluster", "low", "high"):
+                sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")[lo:hi]]
+                sizes = np.array([len(x) for x in sets], dtype=np.int64)
+                bits = [_parity_bits(x, each=16) for x in sets]
+                links += _links(docs[lo:hi], sizes, np.zeros_like(sizes), blocks[lo:hi], parts[lo:hi], bits, percent, sets)
+            a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return search
 
@@ -223,18 +264,46 @@ def _verify(percent: int):
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
+            sets = [[np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(k)] for k in (2, 3)]
+            linked = [alike(x, y, percent) for x, y in zip(*sets)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
     return verify
 
 
+def _clusters(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal out the documents of unsettled shingles for one last comparison.
+
+    ``members`` has shingle, doc_id and component.  Components that share a
+    shingle form a cluster.  Its documents are cut into blocks that meet in pairs,
+    but the blocks of its largest component only meet the others: if that holds most
+    of the cluster, as with many copies, each of its documents is sent out once or a few times.
+    """
+    lowest = members.groupBy("shingle").agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).where("lowest < highest")
+    members = stored(members.join(lowest.drop("highest"), "shingle"), "unsettled-documents")
+    joined = connected_components(members.select(F.col("component").alias("a"), F.col("lowest").alias("b")).distinct())
+    docs = members.select("doc_id", "component").distinct().join(sets, "doc_id")
+    docs = docs.join(joined.select(F.col("node").alias("component"), F.col("component").alias("cluster")), "component", "left")
+    docs = stored(docs.withColumn("cluster", F.coalesce("cluster", "component")), "clustered-documents")
+
+    shingles = F.sum(F.length("shingles") / 8).alias("shingles")
+    parts = docs.groupBy("cluster", "component").agg(shingles)
+    sizes = parts.groupBy("cluster").agg(F.max(F.struct("shingles", "component")).alias("largest"), F.sum("shingles").alias("all"))
+    blocks = lambda n: F.ceil(n / CLUSTER_SHINGLES)
+    sizes = sizes.select(
+        "cluster",
+        F.col("largest.component").alias("largest"),
+        blocks(F.col("all") - F.col("largest.shingles")).alias("others"),
+        blocks(F.col("largest.shingles")).alias("own"),
+    )
+    rows = docs.join(small_enough(stored(sizes.where("others > 0"), "cluster-sizes")), "cluster")
+    in_largest = F.col("component") == F.col("largest")
+    block = F.when(in_largest, F.col("others") + F.pmod(F.xxhash64("doc_id"), "own")).otherwise(F.pmod(F.xxhash64("doc_id"), "others"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(in_largest, 0).otherwise(F.col("own")))
+    rows = rows.withColumn("block", block).withColumn("other", F.explode(meets))
+    return rows.select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "component", "shingles")
+
+
 def near_duplicates(docs: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose texts are nearly the same.
 
@@ -283,54 +352,37 @@ def near_duplicates(docs: DataFrame, length: int = 3, percent: int = 90) -> Data
     groups = groups.where(f"n_docs > 2 or n_docs = 2 and 100 * shortest >= {percent} * longest").groupBy("n_docs", "x", "y").agg(F.min("shingle").alias("shingle"))
     blocks = F.ceil(F.col("n_docs") / BLOCK)
     shared = places.join(groups.select("shingle", blocks.alias("blocks")), "shingle").join(classes.select("doc_id", "version", "bits"), ["doc_id", "version"])
-    shared = stored(shared.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "shared-shingles")
-
-    spread = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    spread = spread.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-
-    group = ["shingle", "low", "high"]
-    links = failed = sets = parts = None
-    every = False
-    while True:
-        rows = spread.withColumn("part", F.col("doc_id"))
-        if parts is not None:
-            rows = spread.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            rows = rows.withColumn("part", F.coalesce("component", "doc_id"))
-        rows = rows.select(*group, "doc_id", "n_shingles", "place", "block", "part", "bits")
-        rows = rows.repartition(*group).sortWithinPartitions(*group)
-        found = stored(rows.mapInArrow(_candidates(percent, every), "shingle long, low long, high long, a long, b long"), "candidate-pairs")
-        pairs = found.select("a", "b").distinct()
-        if failed is not None:
-            pairs = pairs.join(failed, ["a", "b"], "left_anti")
-        if sets is None:  # every document with a candidate partner is in the first pairs
-            ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-documents")
-            sets = stored(texts.join(small_enough(ids), "doc_id", "left_semi").mapInArrow(_sets(length), "doc_id long, shingles binary"), "shingle-sets")
-        pairs = stored(pairs, "new-pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        needed = sets.join(small_enough(stored(ids, "compared-documents")), "doc_id", "left_semi")
-        left = needed.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-        right = needed.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-        checked = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-        checked = stored(checked.mapInArrow(_verify(percent), "a long, b long, linked boolean"), "verified-pairs")
-        outcome = {r["linked"]: r["count"] for r in checked.groupBy("linked").count().collect()}
-        if outcome.get(True):
-            new = checked.where("linked").select("a", "b")
-            links = new if links is None else links.union(new)
-            parts = connected_components(links)
-        refuted = checked.where("not linked").select("a", "b")
-        failed = refuted if failed is None else failed.union(refuted)
-        # a group without refuted pairs is done: its candidates are all connected
-        open_groups = stored(found.join(failed, ["a", "b"], "left_semi").select(*group).distinct(), "open-groups")
-        if every or open_groups.isEmpty():
-            break
-        spread = spread.join(small_enough(open_groups), group, "left_semi")
-        every = not outcome.get(True)
+    # other blocks for every shingle, so that the copies of one text meet in ever new company
+    shared = stored(shared.withColumn("block", F.pmod(F.xxhash64("doc_id", "shingle"), F.col("blocks"))), "shared-shingles")
+
+    rows = shared.select("shingle", "block", "doc_id", "n_shingles", "place", "bits")
+    rows = rows.repartition("shingle", "block").sortWithinPartitions("shingle", "block")
+    found = stored(rows.mapInArrow(_candidates(percent), "shingle long, a long, b long"), "candidate-pairs")
+    pairs = stored(found.select("a", "b").distinct(), "compared-pairs")
+    crowded = shared.where("blocks > 1")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("doc_id"))
+    ids = small_enough(stored(ids.distinct(), "compared-documents"))
+    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(length), "doc_id long, shingles binary"), "shingle-sets")
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+    checked = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    checked = stored(checked.mapInArrow(_verify(percent), "a long, b long, linked boolean"), "verified-pairs")
+    links = checked.where("linked").select("a", "b")
+    parts = connected_components(links)
+
+    component = lambda node: parts.select(F.col("node").alias(node), F.col("component").alias(f"of_{node}"))
+    failed = checked.where("not linked").join(component("a"), "a", "left").join(component("b"), "b", "left")
+    failed = stored(failed.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"), "refuted-pairs")
+    unsettled = found.join(small_enough(failed), ["a", "b"], "left_semi").select("shingle").union(crowded.select("shingle"))
+    unsettled = stored(unsettled.distinct(), "unsettled-shingles")
+    if not unsettled.isEmpty():
+        members = shared.join(small_enough(unsettled), "shingle", "left_semi").select("shingle", "doc_id")
+        members = members.join(component("doc_id"), "doc_id", "left").select("shingle", "doc_id", F.coalesce("of_doc_id", "doc_id").alias("component"))
+        rows = _clusters(members, sets).repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
+        parts = connected_components(links.union(rows.mapInArrow(_cluster_links(percent), "a long, b long")))
 
     named = classes.select(*same_set, "doc_id")
-    if parts is not None:
-        named = named.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    else:
-        named = named.withColumn("component", F.lit(None).cast("long"))
+    named = named.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = named.select(*same_set, F.coalesce("component", "doc_id").alias("component"))
     return profiles.select("doc_id", *same_set).join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -52,9 +52,10 @@ def test_matches_all_pairs(spark, folder):
     assert result(shingle_join.document_groups(spark, base)) == brute_force(docs)
 
 
-@pytest.mark.parametrize("block", [2000, 15])
-def test_many_copies_near_the_threshold(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, cluster", [(2000, 2_000_000), (15, 2_000_000), (15, 600)])
+def test_many_copies_near_the_threshold(spark, monkeypatch, block, cluster):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "CLUSTER_SHINGLES", cluster)
     rng, docs = random.Random(5), []
     for family in range(6):
         text = [f"w{rng.randrange(400)}" for _ in range(rng.choice([40, 70, 130]))]
@@ -68,6 +69,26 @@ def test_many_copies_near_the_threshold(spark, monkeypatch, block):
     assert result(shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
+def test_copies_that_all_miss_the_threshold_narrowly(spark):
+    """Every pair of a family passes the estimate and fails, but for one chain of links."""
+    text = [f"w{i}" for i in range(200)]
+    rows = []
+    for n in range(60):
+        copy = list(text)
+        for k in range(4):  # 12 shingles of 198 differ from the text: any two copies are 88.5 % alike
+            copy[10 + 40 * k + n % 20] = f"x{n}.{k}"
+        rows.append((n, " ".join(copy)))
+    rows += [(100, " ".join(text)), (101, rows[7][1] + " end")]
+    found = result(shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == brute_force(rows)
+
+
+def test_very_long_text(spark):
+    long = " ".join(f"w{i * i % 99991}" for i in range(300_000))
+    rows = [(1, long), (2, long + " end"), (3, "w " * 200_000), (4, "w w w"), (5, "x" * 1_000_000)]
+    assert result(shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one "), (6, "one two"), (7, "ONE\x0btwo"), (8, "one two three"), (9, "one two")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, component_id int")
