@@ -42,6 +42,7 @@ def _letters(rng: random.Random) -> str:
             lambda: "".join(rng.choices(_PLAIN, k=rng.randint(3, 5))),
             lambda: _draw(rng, _UPPER.lower(), rng.randint(16, 32)),
             lambda: _draw(rng, _UPPER + _UPPER.lower(), rng.randint(16, 44)),
+            lambda: "".join(_draw(rng, rng.choice([_UPPER, _UPPER.lower()]), rng.randint(2, 7)) for _ in range(rng.randint(4, 9))),
         ]
     )()
 

@@ -18,6 +18,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,11 @@ ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-_TOKEN = re.compile(r"[\w+/.@~-]*\w=*|[^\w\s]", re.A)
-_DIGIT = re.compile(r"[0-9]\S*")
+# signs that end no word, a word with the signs in it, any other sign
+_TOKEN = re.compile(r"[+/.@~-]++(?!\w)|[\w+/.@~-]*\w=*|[^\w\s]", re.A)
+_PART = re.compile(r"[\w+/.@~=-]", re.A)
+_REST = re.compile(r"[\w+/.@~=-]*", re.A)
+_DIGIT = re.compile(r"[0-9][\w+/.@~=-]*", re.A)
 _NAME = re.compile(r"pass|pwd|secret|token|key|auth|cred|bearer", re.I)
 _SIGNS, _GIVEN = frozenset(":='\""), frozenset(":=")
 _LINK = re.compile(r"https?:|www\.|@|//", re.I)
@@ -55,11 +59,15 @@ def _long_with_digit(token: str) -> bool:
     return len(token) >= 8 and any("0" <= c <= "9" for c in token)
 
 
-@lru_cache(1 << 16)
 def _shape(token: str) -> list[str]:
     """Features of one token's own characters."""
-    if len(token) == 1 and not token.isalnum():
-        return [f"sign {token}"]
+    return _known_shape(token) if len(token) < 100 else _known_shape.__wrapped__(token)
+
+
+@lru_cache(1 << 16)
+def _known_shape(token: str) -> list[str]:
+    if not (token[-1].isalnum() or token[-1] in "_=") or len(token) == 1 and not token.isalnum():
+        return [f"sign {token[0]}"]
     lower, upper, digits = (any(a <= c <= b for c in token) for a, b in ("az", "AZ", "09"))
     kinds = f"{'a' * lower}{'A' * upper}{'0' * digits}"
     found = [f"kinds {kinds}", f"length {min(len(token) // 8, 5)} {kinds}"]
@@ -191,7 +199,7 @@ class SecretTagger:
         hints += [(m.start() - AROUND, m.end() + AROUND) for m in _LETTERS.finditer(text) if _MIXED.search(m[0])]
         for m in _DIGIT.finditer(text):
             lo = m.start()
-            while lo and not text[lo - 1].isspace() and m.end() - lo < 8:
+            while lo and m.end() - lo < 8 and _PART.match(text, lo - 1):
                 lo -= 1
             if m.end() - lo >= 8:
                 hints.append((m.start() - AROUND, m.end() + AROUND))
@@ -203,12 +211,13 @@ class SecretTagger:
                 regions.append([max(0, lo), hi])
         found, context, done = [], None, 0
         for lo, hi in regions:
-            while lo and not text[lo - 1].isspace() and hi - lo < 10 * AROUND:  # begin with a whole word
+            if hi <= done:
+                continue
+            lo = max(lo, done)
+            while lo > done and _PART.match(text, lo - 1):  # begin with a whole word
                 lo -= 1
-            while hi < len(text) and not text[hi - 1].isspace() and hi - lo < 10 * AROUND:  # and end with one
-                hi += 1
-            lo, done = max(lo, done), hi
-            tokens = list(_TOKEN.finditer(text, lo, min(hi, len(text))))
+            hi = done = _REST.match(text, min(hi, len(text))).end()  # and end with one
+            tokens = list(_TOKEN.finditer(text, lo, hi))
             context = context or text_context(text)
             tags = self.decode([m[0] for m in tokens], context)
             for m, tag in zip(tokens, tags):
@@ -266,26 +275,27 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def without_secrets(spark: SparkSession, text: Column, mask: str = "[removed]") -> Column:
-    """``text`` with every secret value replaced by ``mask``; names before values stay."""
-    import pandas as pd
-
+    """``text`` with every secret value replaced by ``mask``; names before values stay, and so do NULL texts."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(trained_tagger())
 
-    def clean(texts):
-        for batch in texts:
-            cleaned = []
-            for old in batch:
-                parts, at = [], 0
-                for start, end in sorted((s[3], s[2]) for s in secret_spans(old, shared.value)):
-                    if start >= at:
-                        parts += [old[at:start], mask]
-                    at = max(at, end)
-                cleaned.append("".join(parts) + old[at:] if parts else old)
-            yield pd.Series(cleaned, dtype=object)
-
-    clean.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(clean, "string")(text)
+    def masked(old: str) -> str | None:
+        """The text without its secrets, None if it has none."""
+        parts, at = [], 0
+        for start, end in sorted((s[3], s[2]) for s in secret_spans(old, shared.value)):
+            if start >= at:
+                parts += [old[at:start], mask]
+            at = max(at, end)
+        return "".join(parts) + old[at:] if parts else None
+
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # only changed texts are held a second time
+            new = [masked(t.as_py() or "") for t in texts]
+            changed = pa.array([n is not None for n in new])
+            yield pc.replace_with_mask(texts, changed, pa.array([n for n in new if n is not None], texts.type))
+
+    clean.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(clean, "string")(text)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

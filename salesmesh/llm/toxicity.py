@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -148,21 +148,22 @@ class ToxicityModel:
     weights: list[float]
     _automaton: LexiconAutomaton | None = field(default=None, repr=False)
 
-    def score(self, texts: pd.Series) -> pd.Series:
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
         if self._automaton is None:
             self._automaton = LexiconAutomaton(self.terms)
         rows = np.array([context_features(t, self._automaton) for t in texts]).reshape(-1, len(FEATURES))
-        return pd.Series(1 / (1 + np.exp(-(self.weights[0] + rows @ np.array(self.weights[1:])))))
+        return 1 / (1 + np.exp(-(self.weights[0] + rows @ np.array(self.weights[1:]))))
 
     def score_column(self, text: Column) -> Column:
         """The score as a column expression, from 0 to 1; NULL and empty texts have one too."""
         plain = ToxicityModel(self.terms, self.weights)
 
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            yield from map(plain.score, batches)
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:  # one text at a time as a Python string
+                yield pa.array(plain.score(t.as_py() for t in texts))
 
-        scores.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-        return F.pandas_udf(scores, DoubleType())(text)
+        scores.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+        return F.arrow_udf(scores, DoubleType())(text)
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
@@ -214,15 +215,15 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     sample = stored(docs.select("doc_id", "text").join(small_enough(picked), "doc_id").repartition(8, "doc_id"), "toxicity-sample")
     terms = learn_lexicon(sample)
 
-    def features(texts: pd.Series) -> pd.Series:
+    def features(texts: pa.Array) -> pa.Array:
         automaton = LexiconAutomaton(terms)
-        return pd.Series([context_features(t, automaton) for t in texts])
+        return pa.array([context_features(t.as_py(), automaton) for t in texts], pa.list_(pa.float64()))
 
-    features.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    rows = sample.select("toxic", F.pandas_udf(features, ArrayType(DoubleType()))("text").alias("x")).toPandas()
-    if not len(rows):
+    features.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    rows = sample.select("toxic", F.arrow_udf(features, ArrayType(DoubleType()))("text").alias("x")).collect()
+    if not rows:
         return ToxicityModel([], [-5.0] + [0.0] * len(FEATURES))
-    return ToxicityModel(terms, fit_weights(np.array(rows["x"].tolist()), rows["toxic"].to_numpy(dtype=float)))
+    return ToxicityModel(terms, fit_weights(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float)))
 
 
 def held_out() -> Column:
