@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmesh.operators import approx as A
 from salesmesh.operators import models as M
 from salesmesh.operators import reports as R
+from salesmesh.operators import trends as T
+from salesmesh.operators.baskets import products_bought_together as products_in_same_orders
 from salesmesh.plans.silver import cleaned_rows, silver_rows
 from salesmesh.sources.landed import read_order_lines
 
@@ -147,3 +149,23 @@ def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def returning_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: active, first-time and returning customers."""
     return R.returning_customers_by_month(_silver(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return products_in_same_orders(cleaned_rows(read_order_lines(spark, data_dir)))
+
+
+def purchase_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's buying episodes, thirty quiet days apart."""
+    return T.purchase_episodes(_silver(spark, data_dir))
+
+
+def trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the last 28 days per region and day, beside a year before."""
+    return T.trailing_revenue(_silver(spark, data_dir))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by region, category and year with all subtotals."""
+    return T.revenue_subtotals(_silver(spark, data_dir))
