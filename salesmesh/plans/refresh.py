@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmesh.operators import reports as R
-from salesmesh.plans.bronze import load_bronze_csv
+from salesmesh.plans.bronze import load_bronze
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import SILVER_COLUMNS
 from salesmesh.session import new_run_dir
+from salesmesh.sources.csv_text import csv_scan, read_csv_exports
 from salesmesh.sources.landed import read_csv_lines, read_order_lines
 from salesmesh.sources.tables import overwrite_table, read_table
 
@@ -47,9 +48,18 @@ class SilverPaths:
         return f"{self.root}/sales_by_region"
 
 
-def refine_silver(source: DataFrame, silver_root: str, latest: str | None = "landed_at") -> dict[str, int]:
-    """Build and store silver sales and its two aggregates from ``source`` rows.
+def stored_columns(source_columns: list[str]) -> list[str]:
+    """Silver's columns, with a load instant before the revenue columns if the source has one."""
+    at = SILVER_COLUMNS.index("gross_revenue")
+    return SILVER_COLUMNS[:at] + [c for c in source_columns if c == "ingestion_timestamp"] + SILVER_COLUMNS[at:]
 
+
+def refine_silver(
+    source: DataFrame, silver_root: str, latest: str | None = "landed_at", format: str = "parquet"
+) -> dict[str, int]:
+    """Build and store silver sales and its two aggregates from ``source`` rows, in the table format asked for.
+
+    Other columns than silver's, such as a load instant, follow the source's values.
     Returns the input and output row counts, observed on the silver write.
     """
     spark = source.sparkSession
@@ -58,23 +68,23 @@ def refine_silver(source: DataFrame, silver_root: str, latest: str | None = "lan
     counted_out = Observation("silver_output")
     src = source.observe(counted_in, F.count(F.lit(1)).alias("rows"))
     built = silver_rows(src, latest=latest)
-    built = built.select(*[c for c in SILVER_COLUMNS if c in built.columns])
+    built = built.select(*[c for c in stored_columns(source.columns) if c in built.columns])
     built = built.observe(counted_out, F.count(F.lit(1)).alias("rows"))
-    overwrite_table(built, paths.sales, partition_by=PARTITION_COLUMNS)
-    stored = read_table(spark, paths.sales)
-    overwrite_table(R.sales_by_category(stored), paths.by_category)
-    overwrite_table(R.sales_by_region(stored), paths.by_region)
+    overwrite_table(built, paths.sales, format, partition_by=PARTITION_COLUMNS)
+    stored = read_table(spark, paths.sales, format)
+    overwrite_table(R.sales_by_category(stored), paths.by_category, format)
+    overwrite_table(R.sales_by_region(stored), paths.by_region, format)
     counts = {"input": counted_in.get["rows"], "output": counted_out.get["rows"]}
     log.info("silver build into %s: %s", silver_root, counts)
     return counts
 
 
-def silver_reports(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
+def silver_reports(spark: SparkSession, silver_root: str, format: str = "parquet") -> dict[str, DataFrame]:
     """The four business reports, read from the stored silver tables."""
     paths = SilverPaths(silver_root)
-    sales = read_table(spark, paths.sales)
-    by_category = read_table(spark, paths.by_category)
-    by_region = read_table(spark, paths.by_region)
+    sales = read_table(spark, paths.sales, format)
+    by_category = read_table(spark, paths.by_category, format)
+    by_region = read_table(spark, paths.by_region, format)
     return {
         "monthly_revenue": R.monthly_revenue_ordered(R.monthly_revenue(by_category)),
         "top_products": R.top_products_ordered(R.top_products(sales, 10)),
@@ -153,15 +163,30 @@ def check_reconciliation(reconciliation: DataFrame) -> list:
     return rows
 
 
+def refresh_tables(spark: SparkSession, parsed: DataFrame, root: str, format: str = "parquet") -> dict[str, int]:
+    """Bronze from parsed sales rows, silver from bronze, stored aggregates and reports, each replacing its earlier contents.
+
+    Every layer is stored in the table format asked for.  If the session lacks
+    it, the first write fails and nothing is stored.  Returns the rows
+    before and after validation and after the silver build.
+    """
+    bronze, silver_root = f"{root}/bronze/sales", f"{root}/silver"
+    counts = load_bronze(parsed, bronze, format=format)
+    refined = refine_silver(read_table(spark, bronze, format), silver_root, latest=None, format=format)
+    for name, df in silver_reports(spark, silver_root, format).items():
+        overwrite_table(df, f"{root}/reports/{name}", format)
+    return counts | {"silver": refined["output"]}
+
+
+def refresh_csv_folder(spark: SparkSession, folder: str, root: str, format: str = "parquet") -> dict[str, int]:
+    """The whole refresh from a folder of CSV exports; repeating it stores the same rows with a new load instant."""
+    return refresh_tables(spark, read_csv_exports(spark, folder), root, format)
+
+
 def full_refresh_run(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Bronze from CSV lines, silver from bronze, aggregates, reports; returns
-    each stored table's row count after the run."""
-    bronze = f"{root}/bronze/sales"
-    silver_root = f"{root}/silver"
-    load_bronze_csv(lines, bronze)
-    refine_silver(read_table(spark, bronze), silver_root, latest=None)
-    for name, df in silver_reports(spark, silver_root).items():
-        overwrite_table(df, f"{root}/reports/{name}")
+    """The whole refresh from landed CSV lines; returns each stored table's row count after the run."""
+    refresh_tables(spark, csv_scan(lines), root)
+    bronze, silver_root = f"{root}/bronze/sales", f"{root}/silver"
     paths = SilverPaths(silver_root)
     tables = {
         "bronze": bronze,

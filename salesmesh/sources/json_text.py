@@ -17,6 +17,8 @@ value's JSON type, so the field rules can tell the number 3 from the text
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,20 +113,21 @@ def _text(record: Column, name: str) -> Column:
     return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def json_orders_scan(files: DataFrame) -> DataFrame:
+def json_orders_scan(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per order object of each JSON export body, in the sales schema.
 
-    Each row carries ``file_name``, ``element`` (1-based position of its
+    Each row carries ``file_name``, the columns ``keep`` of its file, ``element`` (1-based position of its
     object in the body) and ``corrupt_record`` (the whole body, on the single
     row of an unreadable body; NULL otherwise).
     """
-    staged = _parse_bodies(files.select("file_name", "body"))
+    staged = _parse_bodies(files.select("file_name", *keep, "body"))
     # An unreadable body becomes one record with no fields, marked by its text.
     records = F.when(F.col("_ok"), F.col("_records")).otherwise(
         F.array(F.lit(None).cast("variant"))
     )
     exploded = staged.select(
         "file_name",
+        *keep,
         F.when(~F.col("_ok"), F.col("body")).alias("corrupt_record"),
         F.posexplode(records).alias("_pos", "_rec"),
     )
@@ -135,6 +138,7 @@ def json_orders_scan(files: DataFrame) -> DataFrame:
     return exploded.select(
         *[fields[c].alias(c) for c in SALES_COLUMNS],
         "file_name",
+        *keep,
         (F.col("_pos") + 1).cast("int").alias("element"),
         "corrupt_record",
     )

@@ -192,7 +192,12 @@ def overwrite_table(
         writer = df.write.format(format).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        try:
+            writer.save(path)
+        except Exception as exc:
+            if "DATA_SOURCE_NOT_FOUND" in str(exc):
+                raise TableError(f"table format {format!r} is not available in this session; nothing was written") from exc
+            raise
         return
     _refuse_self_read(df, path)
     state = table_state(spark, path)

@@ -52,7 +52,7 @@ def test_gaps_nan_and_missing_keys(spark):
     episodes = sorted(map(tuple, trends.purchase_episodes(silver).collect()))
     assert [(e[1].isoformat(), e[2].isoformat(), e[3]) for e in episodes] == [("2024-01-30", "2024-02-29", 2), ("2024-03-31", "2024-03-31", 1)]
     days = {(r["region"], r["day"].isoformat()): r["net_revenue_28d"] for r in trends.trailing_revenue(silver).collect()}
-    assert len(days) == 3 * 28 and days[None, "2024-02-28"] == 0 + 0 if (None, "2024-02-28") in days else len(days) == 3 * 28
+    assert len(days) == 3 * 28 and (None, "2024-02-28") not in days and days[None, "2024-03-27"] == 2.0
     totals = trends.revenue_subtotals(silver.withColumn("year", F.year("order_date"))).collect()
     by_region = {(r["region"], r["all_regions"]): r["total_orders"] for r in totals if r["all_categories"] and r["all_years"]}
     assert by_region == {(None, False): 2, ("n", False): 2, (None, True): 4}
