@@ -231,17 +231,17 @@ def _candidates(percent: int):
 
 
 def _cluster_links(percent: int):
-    """Verified links between the components of each (cluster, low, high); rows come sorted by these."""
+    """Pairs of components that verified links join in each (cluster, low, high); rows come sorted by these."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "cluster", "low", "high"):
-            docs, blocks, parts = (table.column(c).to_numpy() for c in ("doc_id", "block", "component"))
+            blocks, parts = (table.column(c).to_numpy() for c in ("block", "component"))
             links = []
             for lo, hi in _bounds(table, "cluster", "low", "high"):
                 sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")[lo:hi]]
                 sizes = np.array([len(x) for x in sets], dtype=np.int64)
                 bits = [_parity_bits(x, each=16) for x in sets]
-                links += _links(docs[lo:hi], sizes, np.zeros_like(sizes), blocks[lo:hi], parts[lo:hi], bits, percent, sets)
+                links += _links(parts[lo:hi], sizes, np.zeros_like(sizes), blocks[lo:hi], parts[lo:hi], bits, percent, sets)
             a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -367,23 +367,23 @@ def near_duplicates(docs: DataFrame, length: int = 3, percent: int = 90) -> Data
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     checked = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
     checked = stored(checked.mapInArrow(_verify(percent), "a long, b long, linked boolean"), "verified-pairs")
-    links = checked.where("linked").select("a", "b")
-    parts = connected_components(links)
+    parts = connected_components(checked.where("linked").select("a", "b"))
 
     component = lambda node: parts.select(F.col("node").alias(node), F.col("component").alias(f"of_{node}"))
     failed = checked.where("not linked").join(component("a"), "a", "left").join(component("b"), "b", "left")
     failed = stored(failed.where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"), "refuted-pairs")
     unsettled = found.join(small_enough(failed), ["a", "b"], "left_semi").select("shingle").union(crowded.select("shingle"))
     unsettled = stored(unsettled.distinct(), "unsettled-shingles")
+    named = classes.select(*same_set, "doc_id").join(component("doc_id"), "doc_id", "left")
+    named = named.select(*same_set, F.coalesce("of_doc_id", "doc_id").alias("component"))
     if not unsettled.isEmpty():
         members = shared.join(small_enough(unsettled), "shingle", "left_semi").select("shingle", "doc_id")
         members = members.join(component("doc_id"), "doc_id", "left").select("shingle", "doc_id", F.coalesce("of_doc_id", "doc_id").alias("component"))
         rows = _clusters(members, sets).repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
-        parts = connected_components(links.union(rows.mapInArrow(_cluster_links(percent), "a long, b long")))
+        joined = connected_components(rows.mapInArrow(_cluster_links(percent), "a long, b long"))
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        named = named.join(joined, "component", "left").select(*same_set, F.coalesce("joined", "component").alias("component"))
 
-    named = classes.select(*same_set, "doc_id")
-    named = named.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.select(*same_set, F.coalesce("component", "doc_id").alias("component"))
     return profiles.select("doc_id", *same_set).join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
