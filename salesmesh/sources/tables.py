@@ -1,24 +1,24 @@
 """Stored tables addressed by path.
 
 ``format="delta"`` passes straight through to Delta Lake where its package is
-installed; Delta's own log then supplies atomic commits.  The default,
-``format="parquet"``, adds the guards plain Parquet lacks:
-
-* **All-or-nothing overwrite.**  Every overwrite or append writes a new
-  *batch* folder inside the table folder; a batch becomes visible only when a
-  small commit file naming it is created afterwards under ``_commits/``
-  (create-if-absent, so two writers cannot both commit the same version).
-  A failed write never touches what readers see.  Old batches are left in
-  place, not deleted.
+installed.  The default, ``format="parquet"``, adds the guards plain Parquet
+lacks, by one rule: stored files never change, and a small *pointer* file says
+which folders hold the table now.
+
+* **All-or-nothing writes.**  Spark writes new rows into a folder of their own
+  inside the table's.  They become visible when a pointer that names the folder
+  is created.  A failed or stopped write never touches what readers see, and a
+  retry simply writes again.  Only the newest pointer is read; it is created
+  only if absent, so of two writers at once one is refused.
+* **Partition replacement.**  The pointer lists the partition folders in use,
+  so replacing a month swaps its folder for a new one and leaves all others.
 * **No self-overwrite.**  An overwrite whose input reads the table is refused.
 * **Schema checks.**  An append whose column names or types differ from the
   table's is refused before anything is written.
-* **Declared schema on read.**  The commit records the schema, so partition
+* **Declared schema on read.**  The pointer holds the schema, so partition
   columns keep their declared types and position when read back.
 
-A partition-level replace (``replace_partitions``) commits a batch that hides
-the replaced partitions of the batches before it; no stored file changes, so
-a run that stops halfway leaves the table as it was.
+Folders no longer in use are left in place, not deleted.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ import re
 import uuid
 from collections.abc import Collection
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
+POINTERS = "_current"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
 
 
 class TableError(RuntimeError):
@@ -49,38 +49,15 @@ def _jvm_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _list_commits(spark: SparkSession, path: str) -> list[dict]:
-    fs, _, jvm = _jvm_fs(spark, path)
-    cdir = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}")
-    if not fs.exists(cdir):
-        return []
-    commits = []
-    for status in fs.listStatus(cdir):
-        name = status.getPath().getName()
-        if not name.endswith(".json"):
-            continue
-        stream = fs.open(status.getPath())
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = []
-        line = reader.readLine()
-        while line is not None:
-            text.append(line)
-            line = reader.readLine()
-        reader.close()
-        entry = json.loads("\n".join(text))
-        entry["version"] = int(name[: -len(".json")])
-        commits.append(entry)
-    return sorted(commits, key=lambda c: c["version"])
-
-
-def _commit(spark: SparkSession, path: str, version: int, entry: dict) -> None:
-    fs, _, jvm = _jvm_fs(spark, path)
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}/{version:020d}.json")
+def _commit(spark: SparkSession, path: str, version: int, df: DataFrame, keys: list[str], folders: dict) -> None:
+    """Make ``folders`` the table's contents, unless another writer was first."""
+    fs, target, _ = _jvm_fs(spark, f"{path}/{POINTERS}/{version:020d}.json")
     try:
         out = fs.create(target, False)
     except Exception as exc:
-        raise TableError(f"concurrent commit to {path} (version {version})") from exc
-    out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        raise TableError(f"concurrent write to {path} (version {version})") from exc
+    pointer = {"schema": df.schema.jsonValue(), "partition_by": keys, "folders": folders}
+    out.write(bytearray(json.dumps(pointer).encode("utf-8")))
     out.close()
 
 
@@ -93,23 +70,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def table_state(spark: SparkSession, path: str) -> dict | None:
-    """Schema, partition columns and visible batch folders of a stored table."""
-    commits = _list_commits(spark, path)
-    if not commits:
+    """Schema, partition columns and folders of a stored table, or None if there is none.
+
+    ``folders`` maps each folder in use to its partition folders in use, or to None for all.
+    """
+    versions = [name for name in list_children(spark, f"{path}/{POINTERS}") if name.endswith(".json")]
+    if not versions:
         return None
-    start = max(i for i, c in enumerate(commits) if c["mode"] == "overwrite")
-    live, hidden = [], set()
-    for c in reversed(commits[start:]):  # later batches hide partitions of earlier ones
-        replaced = {tuple(p) for p in c.get("replaces", [])}
-        if not (replaced and replaced <= hidden):
-            live.insert(0, c | {"hidden": frozenset(hidden)})
-        hidden |= replaced
-    return {
-        "version": commits[-1]["version"],
-        "schema": T.StructType.fromJson(json.loads(commits[-1]["schema"])),
-        "partition_by": commits[-1]["partition_by"],
-        "batches": [(f"{path}/{c['batch']}", c["hidden"]) for c in live],
-    }
+    newest = max(versions)
+    pointer = json.loads(spark.read.text(f"{path}/{POINTERS}/{newest}", wholetext=True).first()[0])
+    return pointer | {"version": int(newest.removesuffix(".json")), "schema": T.StructType.fromJson(pointer["schema"])}
 
 
 def read_table(
@@ -126,13 +96,30 @@ def read_table(
     if state is None:
         raise TableError(f"no table at {path}")
     declared = schema or state["schema"]
-    parts = []
-    for hidden, batches in groupby(state["batches"], key=itemgetter(1)):
-        df = spark.read.schema(declared).parquet(*(batch for batch, _ in batches))
-        parts.append(df.where(~in_partitions(df, state["partition_by"], hidden)) if hidden else df)
+    if state["partition_by"]:
+        parts = [
+            spark.read.schema(declared).option("basePath", f"{path}/{folder}").parquet(*(f"{path}/{folder}/{p}" for p in used or [""]))
+            for folder, used in state["folders"].items()
+        ]
+    else:
+        parts = [spark.read.schema(declared).parquet(*(f"{path}/{folder}" for folder in state["folders"]))]
     return reduce(DataFrame.unionByName, parts).select(*declared.fieldNames())
 
 
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> dict[tuple, str]:
+    """Partition folders such as ``year=2020/month=1`` inside ``folder``, by their values as texts."""
+    found = {(): ""}
+    for _ in range(depth):
+        found = {
+            (*values, None if text == NULL_PARTITION else unquote(text)): f"{parent}{name}/"
+            for values, parent in found.items()
+            for name in list_children(spark, f"{folder}/{parent}")
+            for _, equals, text in [name.partition("=")]
+            if equals
+        }
+    return found
+
+
 def partition_values(df: DataFrame, keys: list[str]) -> set[tuple]:
     """The distinct partitions of ``df``'s rows, as texts: as many as the table has folders."""
     return {tuple(r) for r in df.select(*(F.col(k).cast("string") for k in keys)).distinct().collect()}
@@ -167,12 +154,10 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _write_batch(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
+def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> str:
     batch = f"batch-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/{batch}")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/{batch}")
     return batch
 
 
@@ -201,15 +186,8 @@ def overwrite_table(
         return
     _refuse_self_read(df, path)
     state = table_state(spark, path)
-    version = 0 if state is None else state["version"] + 1
-    out = df.hint("rebalance", *partition_by) if partition_by else df
-    batch = _write_batch(out, path, partition_by)
-    _commit(
-        spark,
-        path,
-        version,
-        {"mode": "overwrite", "batch": batch, "schema": df.schema.json(), "partition_by": partition_by},
-    )
+    batch = _write_batch(df, path, partition_by)
+    _commit(spark, path, state["version"] + 1 if state else 0, df, partition_by, {batch: None})
 
 
 def create_empty_table(
@@ -238,17 +216,7 @@ def append_table(df: DataFrame, path: str, format: str = "parquet") -> None:
             f"{state['schema'].simpleString()}"
         )
     batch = _write_batch(df, path, state["partition_by"])
-    _commit(
-        spark,
-        path,
-        state["version"] + 1,
-        {
-            "mode": "append",
-            "batch": batch,
-            "schema": state["schema"].json(),
-            "partition_by": state["partition_by"],
-        },
-    )
+    _commit(spark, path, state["version"] + 1, df, state["partition_by"], state["folders"] | {batch: None})
 
 
 def replace_partitions(df: DataFrame, path: str, affected: Collection[tuple] = ()) -> None:
@@ -265,21 +233,15 @@ def replace_partitions(df: DataFrame, path: str, affected: Collection[tuple] = (
     if not _same_columns(df.schema, state["schema"]):
         raise TableError(f"refusing to write {path}: columns differ from the table's")
     keys = state["partition_by"]
-    batch = _write_batch(df.hint("rebalance", *keys), path, keys)
-    written = spark.read.schema(state["schema"]).parquet(f"{path}/{batch}")
-    replaced = partition_values(written, keys) | set(affected)
-    _commit(
-        spark,
-        path,
-        state["version"] + 1,
-        {
-            "mode": "replace",
-            "batch": batch,
-            "schema": state["schema"].json(),
-            "partition_by": keys,
-            "replaces": sorted(replaced, key=str),
-        },
-    )
+    batch = _write_batch(df, path, keys)
+    replaced = _partition_folders(spark, f"{path}/{batch}", len(keys)).keys() | set(affected)
+    folders = {}
+    for folder, used in state["folders"].items():
+        stored = _partition_folders(spark, f"{path}/{folder}", len(keys))
+        kept = sorted(p for values, p in stored.items() if values not in replaced and (used is None or p in used))
+        if kept:
+            folders[folder] = None if len(kept) == len(stored) else kept
+    _commit(spark, path, state["version"] + 1, df, keys, folders | {batch: None})
 
 
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:
