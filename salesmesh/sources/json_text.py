@@ -8,6 +8,8 @@ value's JSON type, so the field rules can tell the number 3 from the text
 * a body is one JSON value (an object is one record, an array one record per
   element, an empty array none), or JSON objects one per line;
 * anything else is unreadable and is returned as one marked row;
+* of a key that an object repeats, the last value counts (the session setting
+  ``spark.sql.variant.allowDuplicateKeys`` is switched on for that);
 * fields map by exact key name; missing keys and JSON nulls are NULL; other
   keys are ignored;
 * ``quantity`` is an int from an integral JSON number in int range or from a
@@ -51,6 +53,10 @@ def strict_parse(text: Column) -> Column:
     return F.when((F.size(wrapped) == 2) & marked, wrapped[0])
 
 
+def accept_repeated_keys(files: DataFrame) -> None:
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _parse_bodies(files: DataFrame) -> DataFrame:
     """Add ``_records`` (the body's records as variants) and ``_ok`` (readable).
 
@@ -59,6 +65,7 @@ def _parse_bodies(files: DataFrame) -> DataFrame:
     spanning several non-blank lines, is also tried as JSON Lines; bodies
     that parse as arrays are never split.
     """
+    accept_repeated_keys(files)
     whole = files.withColumn("_whole", strict_parse(F.col("body")))
     shaped = whole.withColumns(
         {
@@ -173,6 +180,7 @@ def json_scan(files: DataFrame) -> DataFrame:
     Bodies that are not one JSON value keep their text in ``_corrupt_record``.
     """
     spark = files.sparkSession
+    accept_repeated_keys(files)
     lines = F.filter(F.split("body", "\n"), lambda ln: F.trim(ln) != "")
     several = F.size(lines) > 1
     one_value = strict_parse(F.col("body"))

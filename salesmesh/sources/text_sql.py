@@ -8,11 +8,11 @@ WITH d AS (
          regexp_replace(line, '\\r$', '') AS text
   FROM order_csv_lines WHERE line_no > 1),
 f AS (
-  SELECT *, regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS raw
+  SELECT *, regexp_extract_all(',' || text, ',((?:[^",]|"[^"]*"|")*)', 1) AS raw
   FROM d WHERE text <> ''),
 u AS (
   SELECT *, list_transform(raw, lambda x: nullif(
-             CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+             CASE WHEN regexp_full_match(x, '"([^"]|"")*"')
                   THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END, '')) AS v
   FROM f)
 """

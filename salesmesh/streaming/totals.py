@@ -71,7 +71,7 @@ def _delta_schema(dims: list[T.StructField]) -> T.StructType:
         + [
             T.StructField("d_revenue", T.DoubleType()),
             T.StructField("d_orders", T.LongType()),
-            T.StructField("d_valued", T.LongType()),
+            T.StructField("d_nans", T.LongType()),
         ]
     )
 
@@ -114,23 +114,29 @@ _INDEX = {c: i for i, c in enumerate(SURVIVOR_COLUMNS)}
 
 def _survivor_deltas(dims: list[str]):
     def contribution(row: tuple, sign: int) -> list:
+        # a cleaned line always has revenue, so a missing number is NaN here;
+        # NaN orders are counted beside the sum, which a retraction could not mend
         net = row[_INDEX["net_revenue"]]
-        valued = net is not None and net == net
+        nan = net is None or net != net
         return [_plain(row[_INDEX[d]], _TYPES[d]) for d in dims] + [
-            sign * float(net) if valued else None,
+            None if nan else sign * float(net),
             sign,
-            sign * int(valued),
+            sign * int(nan),
         ]
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         # Rows arrive in Arrow-sized chunks and only the running survivor is
         # kept, so even an order id with a huge share of a batch needs memory
-        # for one chunk.  The stored survivor is compared first and keeps its
-        # place on ties, as a stable sort would.
+        # for one chunk.  Of a chunk, only different lines that landed last are
+        # ranked.  The stored survivor keeps its place on ties.
         old = tuple(state.get) if state.exists else None
         best, best_rank, changed = old, (_rank(old) if old is not None else None), False
         for chunk in batches:
-            for row in chunk[SURVIVOR_COLUMNS].itertuples(index=False, name=None):
+            lines = chunk[SURVIVOR_COLUMNS]
+            if len(lines) > 1:
+                landed = lines["landed_at"]
+                lines = lines[(landed == landed.max()) | landed.isna().all()].drop_duplicates()
+            for row in lines.itertuples(index=False, name=None):
                 rank = _rank(row)
                 if best is None or rank < best_rank:
                     best, best_rank, changed = row, rank, True
@@ -142,7 +148,7 @@ def _survivor_deltas(dims: list[str]):
         landed = best[_INDEX["landed_at"]]
         values[_INDEX["landed_at"]] = pd.Timestamp(landed).to_pydatetime()
         state.update(tuple(values))
-        yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_valued"], dtype=object)
+        yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_nans"], dtype=object)
 
     return update
 
@@ -182,7 +188,7 @@ def _fold_batch(root: str, dims: list[str]):
         delta = batch.groupBy(*dims).agg(
             F.sum("d_revenue").alias("revenue"),
             F.sum("d_orders").alias("orders"),
-            F.sum("d_valued").alias("valued"),
+            F.sum("d_nans").alias("nans"),
         )
         previous = latest_totals_path(spark, root, before=batch_id)
         if previous is not None:
@@ -190,7 +196,7 @@ def _fold_batch(root: str, dims: list[str]):
         merged = delta.groupBy(*dims).agg(
             F.sum("revenue").alias("revenue"),
             F.sum("orders").cast("long").alias("orders"),
-            F.sum("valued").cast("long").alias("valued"),
+            F.sum("nans").cast("long").alias("nans"),
         )
         overwrite_table(merged, _version_path(root, batch_id))
 
@@ -224,15 +230,16 @@ def current_totals(spark: SparkSession, root: str, grain: str) -> DataFrame:
             + [
                 T.StructField("revenue", T.DoubleType()),
                 T.StructField("orders", T.LongType()),
-                T.StructField("valued", T.LongType()),
+                T.StructField("nans", T.LongType()),
             ]
         )
         totals = spark.createDataFrame([], schema)
     else:
         totals = read_table(spark, path)
+    revenue = F.when(F.col("nans") > 0, float("nan")).otherwise(F.col("revenue"))
     return totals.where(F.col("orders") > 0).select(
         *dims,
-        F.col("revenue").alias("total_net_revenue"),
+        revenue.alias("total_net_revenue"),
         F.col("orders").alias("total_orders"),
-        F.try_divide(F.col("revenue"), F.col("valued")).alias("avg_net_revenue"),
+        (revenue / F.col("orders")).alias("avg_net_revenue"),
     )

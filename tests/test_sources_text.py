@@ -141,3 +141,20 @@ def test_json_bodies_hold_exactly_one_value(spark):
     assert marked == {str(n) for n, ok in enumerate(bodies.values()) if not ok}
     quantity = spark.createDataFrame([("a", '{"quantity":"3\\n"}'), ("b", '{"quantity":"3"}')], "file_name string, body string")
     assert {r["file_name"]: r["quantity"] for r in json_text.json_orders_scan(quantity).collect()} == {"a": None, "b": 3}
+
+
+def test_last_of_repeated_json_keys_counts(spark):
+    # export bodies made up for the test
+    bodies = ['{"order_id":"A","order_id":"B","quantity":1}', '[{"quantity":1,"quantity":2}]', '{"order_id":"A","order_id":"B"']
+    files = spark.createDataFrame([(str(n), b) for n, b in enumerate(bodies)], "file_name string, body string")
+    rows = [(r["order_id"], r["quantity"], r["corrupt_record"]) for r in json_text.json_orders_scan(files).orderBy("file_name").collect()]
+    assert rows == [("B", 1, None), (None, 2, None), (None, None, bodies[2])]
+
+
+def test_text_around_quotes_is_kept(spark):
+    # export lines made up for the test: quotes inside fields, one never closed
+    names = {'"abc"def': '"abc"def', '5" pipe, black"': '5" pipe, black"', '"a, ""b"""': 'a, "b"', '5" pipe': '5" pipe', '"a" or "b"': '"a" or "b"', '""': None}
+    rows = csv_text.csv_scan(_lines(spark, ["header", *(f"{n},d,c,p,{name},k,1,2.5,,North" for n, name in enumerate(names))])).collect()
+    assert {r["order_id"]: (r["product_name"], r["region"]) for r in rows} == {str(n): (want, "North") for n, want in enumerate(names.values())}
+    long = csv_text.csv_scan(_lines(spark, ["header", "o,d,c,p," + '"a,"b' * 50_000 + ",k,1,2.5,,North"])).first()
+    assert len(long["product_name"]) == 250_000 and long["region"] == "North"

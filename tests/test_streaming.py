@@ -164,3 +164,17 @@ def test_survivor_is_found_across_small_arrow_chunks(spark):
     got = [tuple(r) for r in current_totals(spark, f"{root}/t", "region").collect()]
     want = [tuple(r) for r in R.sales_by_region(silver_rows(lines)).collect()]
     assert_rows_equal(got, want)
+
+
+def test_nan_revenue_shows_until_it_is_replaced(spark):
+    # Made-up orders: one of two northern prices is no number until a later landing mends it.
+    t = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    steps = [[_line("o1", t[0]), _line("o2", t[0], price=float("nan")), _line("o3", t[0], "South")], [_line("o2", t[1], price=7.0)]]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n, rows in enumerate(steps):
+        _land(spark, spark.createDataFrame(rows, ORDER_LINES_SCHEMA), f"{root}/landing", str(n))
+        stream = landed_stream(spark, f"{root}/landing", ORDER_LINES_SCHEMA)
+        run_to_end(start_totals_stream(stream, "region", f"{root}/t", f"{root}/ck"))
+        landed = silver_rows(spark.createDataFrame(sum(steps[: n + 1], []), ORDER_LINES_SCHEMA))
+        got = [tuple(r) for r in current_totals(spark, f"{root}/t", "region").collect()]
+        assert_rows_equal(got, [tuple(r) for r in R.sales_by_region(landed).collect()])

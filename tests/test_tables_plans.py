@@ -135,6 +135,17 @@ def test_replace_survives_a_stop_and_empties_only_its_month(spark, monkeypatch):
     assert {r["id"] for r in read_table(spark, path).collect()} == {"a", "b", "d"}
 
 
+def test_partitioned_appends_and_odd_partition_values(spark):
+    path = os.path.join(_dir(), "t")
+    rows = spark.createDataFrame([(1, "a/b=c %"), (2, "é"), (3, None), (4, "x")], "id int, k string")
+    overwrite_table(rows.where("id = 1"), path, partition_by=["k"])
+    append_table(rows.where("id = 2"), path)
+    append_table(rows.where("id > 2"), path)
+    assert _same(read_table(spark, path), rows)
+    replace_partitions(rows.where("id = 4").withColumn("id", F.lit(5)), path, {("a/b=c %",), (None,)})
+    assert {tuple(r) for r in read_table(spark, path).collect()} == {(2, "é"), (5, "x")}
+
+
 def test_affected_months_prune_the_stored_folders(spark):
     path = os.path.join(_dir(), "t")
     rows = spark.createDataFrame([(i, 2020, 1 + i % 12) for i in range(24)], "id int, year int, month int")
