@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from salesmesh.llm import url_filters
 
 
@@ -21,7 +23,8 @@ def ruling(host, when, entries):
     return None, False
 
 
-def test_matches_a_lookup_by_hand(spark):
+@pytest.mark.parametrize("domain_visits", [url_filters.DOMAIN_VISITS, 7])
+def test_matches_a_lookup_by_hand(spark, domain_visits):
     rng = random.Random(3)
     domains = ["com", "a.com", "b.a.com", "c.b.a.com", "d.com", "x.org"]
     entries = [(rng.choice(domains), rng.choice(url_filters.ACTIONS), day(rng.randrange(40))) for _ in range(60)]
@@ -31,6 +34,7 @@ def test_matches_a_lookup_by_hand(spark):
     judged = url_filters.judge_captures(
         spark.createDataFrame(rows, "page_id long, url string, fetched_on date, host string"),
         spark.createDataFrame(entries, "domain string, action string, listed_on date"),
+        domain_visits,
     )
     captures += [(900, None, day(3)), (901, None, day(3)), (902, "d.com", None)]
     assert {r["page_id"]: (r["host"], r["rule"], r["blocked"]) for r in judged.collect()} == {n: (h, *ruling(h, d, entries)) for n, h, d in captures}
