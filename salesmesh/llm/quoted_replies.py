@@ -17,7 +17,7 @@ from salesmesh.llm.storage import stored
 
 _MARK = "(?dm)(?:^|\\G)[ \\t]*>"
 _PASSAGE = "(?d)\\n((>*+).*+(?:\\n\\2(?!>).*+)*+)"  # each after its line break
-_SENTENCE_END = "[.!?。！？]+\\s+"
+_SENTENCE_END = "[.!?。！？]++\\s++"
 
 
 def passages(text: Column) -> Column:
@@ -32,10 +32,11 @@ def _level(passage: Column) -> Column:
 
 def _fingerprints(passage: Column) -> Column:
     """Hashes of the letters and digits of every line and every sentence."""
-    said = F.regexp_replace(passage, "(?dm)^>++", "")
-    parts = F.concat(F.split(said, "\n"), F.split(said, _SENTENCE_END))
-    plain = F.filter(F.transform(parts, lambda x: F.regexp_replace(F.lower(x), "[^\\p{L}\\p{N}]+", "")), lambda x: x != "")
-    return F.array_distinct(F.transform(plain, lambda x: F.xxhash64(x, F.length(x))))
+    said = F.lower(passage)
+    lines = F.regexp_replace(said, "[^\\p{L}\\p{N}\n]++", "")
+    sentences = F.regexp_replace(F.regexp_replace(said, _SENTENCE_END, "\v"), "[^\\p{L}\\p{N}\v]++", "")
+    plain = F.array_distinct(F.concat(F.split(lines, "\n"), F.split(sentences, "\v")))
+    return F.transform(F.array_remove(plain, ""), lambda x: F.xxhash64(x, F.length(x)))
 
 
 def linked_conversations(messages: DataFrame) -> DataFrame:
