@@ -13,8 +13,12 @@ from salesmesh.operators import models as M
 from salesmesh.operators import reports as R
 from salesmesh.operators import trends as T
 from salesmesh.operators.baskets import products_bought_together as products_in_same_orders
+from salesmesh.operators.similar_names import product_names
+from salesmesh.operators.similar_names import similar_product_names as similar_names
 from salesmesh.plans.silver import cleaned_rows, silver_rows
+from salesmesh.session import new_run_dir
 from salesmesh.sources.landed import read_order_lines
+from salesmesh.sources.tables import overwrite_table, read_table
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +173,10 @@ def trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region, category and year with all subtotals."""
     return T.revenue_subtotals(_silver(spark, data_dir))
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product ids whose names are nearly the same."""
+    path = new_run_dir(spark, "product-names")
+    overwrite_table(product_names(read_order_lines(spark, data_dir)), path)
+    return similar_names(read_table(spark, path))

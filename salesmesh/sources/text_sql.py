@@ -17,8 +17,8 @@ u AS (
   FROM f)
 """
 
-_INT = "CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
-_DEC = (
+INTEGER_SQL = "CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+DECIMAL_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), "
     "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN') "
     "THEN TRY_CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
@@ -28,9 +28,9 @@ _DEC = (
 CSV_SCAN_SQL = f"""{_FIELDS}
 SELECT v[1] AS order_id, v[2] AS order_date, v[3] AS customer_id, v[4] AS product_id,
        v[5] AS product_name, v[6] AS category,
-       {_INT.format(x="v[7]")} AS quantity,
-       {_DEC.format(x="v[8]")} AS unit_price,
-       {_DEC.format(x="v[9]")} AS discount,
+       {INTEGER_SQL.format(x="v[7]")} AS quantity,
+       {DECIMAL_SQL.format(x="v[8]")} AS unit_price,
+       {DECIMAL_SQL.format(x="v[9]")} AS discount,
        v[10] AS region, file_name, line_no
 FROM u
 """
@@ -40,9 +40,9 @@ SELECT file_name, line_no, line,
        CASE WHEN len(raw) <> 10 THEN 'field_count' ELSE 'bad_number' END AS reason
 FROM u
 WHERE len(raw) <> 10
-   OR (v[7] IS NOT NULL AND ({_INT.format(x="v[7]")}) IS NULL)
-   OR (v[8] IS NOT NULL AND ({_DEC.format(x="v[8]")}) IS NULL)
-   OR (v[9] IS NOT NULL AND ({_DEC.format(x="v[9]")}) IS NULL)
+   OR (v[7] IS NOT NULL AND ({INTEGER_SQL.format(x="v[7]")}) IS NULL)
+   OR (v[8] IS NOT NULL AND ({DECIMAL_SQL.format(x="v[8]")}) IS NULL)
+   OR (v[9] IS NOT NULL AND ({DECIMAL_SQL.format(x="v[9]")}) IS NULL)
 """
 
 CSV_HEADER_MISMATCH_SQL = """
