@@ -121,7 +121,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     )
     scaled = valid.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     tiles = stored(scaled.select("vec_id", "vector").mapInArrow(_pack, _TILES), "vector-tiles")
-    queries = stored(scaled.where("asks").select("vec_id", "vector").coalesce(8).mapInArrow(_pack, _TILES), "query-tiles")
+    # the table is filtered in its own partitions; only the queries move, into as few parts as their size needs
+    asking = scaled.where("asks").select("vec_id", "vector").hint("rebalance")
+    queries = stored(asking.mapInArrow(_pack, _TILES), "query-tiles")
     queries = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns])
 
     pairs = queries.hint("shuffle_replicate_nl").join(tiles, F.col("q_width") == F.col("width"))
