@@ -97,13 +97,15 @@ def mixing_plan(
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often as ``mixing_plan`` says, numbered by ``copy``.
 
-    Settings are those of ``mixing_plan``.  Documents without words are never
-    taken unless their source's rate reaches 1.
+    Settings are those of ``mixing_plan``.  Documents without words are drawn
+    like others of their source.  A NULL doc_id is an id like any other, and an
+    id that stands in two sources is drawn in each of them by that source's rate.
     """
-    plan = mixing_plan(docs, **settings).where("copies > 0").select(F.col("doc_id").alias("planned_id"), "copies").distinct()
-    taken = docs.join(plan, docs["doc_id"] == plan["planned_id"])
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    return taken.select(*[docs[c] for c in docs.columns if c != "copy"], copy)
+    plan = mixing_plan(docs, **settings).where("copies > 0")
+    plan = plan.select(*[F.col(c).alias(f"_planned_{c}") for c in ("doc_id", "source", "copies")]).distinct()
+    same = docs["doc_id"].eqNullSafe(plan["_planned_doc_id"]) & docs["source"].eqNullSafe(plan["_planned_source"])
+    copy = F.explode(F.sequence(F.lit(1), F.col("_planned_copies").cast("int"))).alias("copy")
+    return docs.join(plan, same).select(*[docs[c] for c in docs.columns if c != "copy"], copy)
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
