@@ -1,8 +1,8 @@
 """Streaming reads of landing folders.
 
 A landing folder receives Parquet files as exports arrive; the file source
-processes them oldest first, a bounded number per micro-batch, and records
-which files it has read in the query's checkpoint.
+processes them oldest first, a bounded number per micro-batch if asked, and
+records which files it has read in the query's checkpoint.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from pyspark.sql import types as T
 
 
 def landed_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files landing in ``path``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+    """A streaming DataFrame over the Parquet files landing in ``path``.
+
+    With ``files_per_batch=None`` a micro-batch takes every file that has landed since the last one.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_to_end(query) -> None:

@@ -1,59 +1,50 @@
 """Running revenue totals from the landing stream, counting each order once
 in its latest-landed clean version.
 
-Two stages:
-
-1. **Per-order state** (``applyInPandasWithState``, keyed by ``order_id``):
-   the state store keeps each order's current survivor, chosen by the silver
-   rule (latest ``landed_at``, ties by the smallest remaining values, NULLs
-   last).  When a micro-batch brings a version that wins, the operator emits
-   a retraction of the old survivor's contribution and the new one's, so an
-   order can move between regions or months.  State is checkpointed with the
-   query and partitioned by order id across the cluster.
-2. **Totals table** (``foreachBatch``): each batch's deltas are summed per
-   group and added to the previous totals, written as a new table version
-   named after the batch id.  A replayed batch rewrites the same version
-   from the same predecessor, so restarts never count anything twice.
+Every micro-batch takes two steps:
+
+1. **Per-order state** (table ``orders``): the batch's lines are reduced to one
+   version per order and compared with the version that counted so far, by the
+   silver rule (latest ``landed_at``, ties by the smallest remaining values,
+   NULLs last).  Versions that win are added to the table under their batch id,
+   beside what they replace, so an order can move between regions or months.
+   Of an order's rows in that table the newest batch's one counts.
+2. **Totals table**: what the winners add and what they take back is summed
+   per group and added to the previous totals, written as a new table version
+   named after the batch id.
+
+A replayed batch finds its own winners stored already and rewrites the same
+totals version from the same predecessor, so restarts never count anything twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from salesmesh.operators.enrich import add_date_parts, add_revenue_columns
-from salesmesh.plans.silver import cleaned_rows
-from salesmesh.schema import ORDER_LINES_COLUMNS
-from salesmesh.session import ship_package
-from salesmesh.sources.tables import list_children, overwrite_table, read_table, table_state
-
-# Columns of a survivor kept in state: the cleaned line plus what totals need.
-SURVIVOR_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("unit_price", T.DoubleType()),
-        T.StructField("discount", T.DoubleType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("net_revenue", T.DoubleType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-    ]
+
+from salesmesh.operators.quality import dedup_by_key
+from salesmesh.plans.silver import silver_rows
+from salesmesh.schema import ORDER_LINES_COLUMNS, SILVER_SCHEMA
+from salesmesh.sources.tables import (
+    append_table,
+    create_empty_table,
+    list_children,
+    overwrite_table,
+    read_table,
+    table_state,
 )
-SURVIVOR_COLUMNS = SURVIVOR_SCHEMA.fieldNames()
+
+# What an order's counting version adds to the totals.
+CONTRIBUTION = ["net_revenue", "region", "year", "month", "category"]
 TIE_BREAK = [c for c in ORDER_LINES_COLUMNS if c not in ("order_id", "landed_at")]
+VERSION_SCHEMA = T.StructType(
+    [SILVER_SCHEMA[c] for c in [*ORDER_LINES_COLUMNS, "net_revenue", "year", "month"]]
+    + [
+        T.StructField("replaced", T.StructType([SILVER_SCHEMA[c] for c in CONTRIBUTION])),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 DIMENSIONS = {
     "region": [T.StructField("region", T.StringType())],
@@ -65,105 +56,55 @@ DIMENSIONS = {
 }
 
 
-def _delta_schema(dims: list[T.StructField]) -> T.StructType:
-    return T.StructType(
-        dims
-        + [
-            T.StructField("d_revenue", T.DoubleType()),
-            T.StructField("d_orders", T.LongType()),
-            T.StructField("d_nans", T.LongType()),
-        ]
-    )
-
+def _remaining_values() -> Column:
+    """The columns that break ties, as one value that sorts ascending with NULLs last."""
+    return F.struct(*[part for c in TIE_BREAK for part in (F.col(c).isNull(), F.col(c))])
 
-def _ascending(v) -> tuple:
-    """Sort key of one value: ascending, NaN above every number, NULL last."""
-    if v is None or v is pd.NaT:
-        return (2, 0)
-    if isinstance(v, float) and v != v:
-        return (1, 0)
-    return (0, v)
 
+def winning_versions(lines: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
+    """The orders whose counting version comes from ``lines``, each beside what it replaces.
 
-def _rank(row: tuple) -> tuple:
-    """Smaller is better: latest landed_at, then the smallest remaining values."""
-    landed = row[_INDEX["landed_at"]]
-    first = (1, 0) if landed is None or landed is pd.NaT else (0, -pd.Timestamp(landed).value)
-    return (first,) + tuple(_ascending(row[_INDEX[c]]) for c in TIE_BREAK)
+    ``versions`` holds the winners of earlier batches.  Those that landed before every new line
+    can lose only by their landing time, so their other columns are not moved.
+    """
+    earliest = F.lit(lines.agg(F.min("landed_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    may_tie = ~F.coalesce(F.col("landed_at") < earliest, F.lit(False))
+    known = versions.select(
+        "order_id",
+        F.col("landed_at").alias("_landed_at"),
+        F.when(may_tie, _remaining_values()).alias("_remaining"),
+        F.struct(*CONTRIBUTION).alias("replaced"),
+        "batch_id",
+    ).join(lines.select("order_id"), "order_id", "left_semi")
+    counting = dedup_by_key(known, ["order_id"], latest="batch_id").drop("batch_id")
+    new, old = F.col("landed_at"), F.col("_landed_at")
+    later = F.coalesce(new > old, new.isNotNull() & old.isNull())
+    smaller = new.eqNullSafe(old) & (_remaining_values() < F.col("_remaining"))
+    return (
+        silver_rows(lines)
+        .join(counting, "order_id", "left")
+        .where(F.col("replaced").isNull() | later | smaller)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .select(*VERSION_SCHEMA.fieldNames())
+    )
 
 
-def _plain(v, dtype: T.DataType | None = None):
-    """A pandas/numpy scalar as the plain Python value of ``dtype`` the state store takes.
+def revenue_deltas(winners: DataFrame, dims: list[str]) -> DataFrame:
+    """What ``winners`` add to each group's revenue and orders, less what they replace.
 
-    pandas turns an integer column holding NULLs into floats, so integer
-    fields are converted back explicitly rather than trusted to the frame.
+    NaN orders are counted beside the sum, which taking them back could not mend.
     """
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return int(v)
-    if isinstance(dtype, T.DoubleType):
-        return float(v)
-    return v
-
-
-_TYPES = {f.name: f.dataType for f in SURVIVOR_SCHEMA.fields}
-_INDEX = {c: i for i, c in enumerate(SURVIVOR_COLUMNS)}
-
-
-def _survivor_deltas(dims: list[str]):
-    def contribution(row: tuple, sign: int) -> list:
-        # a cleaned line always has revenue, so a missing number is NaN here;
-        # NaN orders are counted beside the sum, which a retraction could not mend
-        net = row[_INDEX["net_revenue"]]
-        nan = net is None or net != net
-        return [_plain(row[_INDEX[d]], _TYPES[d]) for d in dims] + [
-            None if nan else sign * float(net),
-            sign,
-            sign * int(nan),
-        ]
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Rows arrive in Arrow-sized chunks and only the running survivor is
-        # kept, so even an order id with a huge share of a batch needs memory
-        # for one chunk.  Of a chunk, only different lines that landed last are
-        # ranked.  The stored survivor keeps its place on ties.
-        old = tuple(state.get) if state.exists else None
-        best, best_rank, changed = old, (_rank(old) if old is not None else None), False
-        for chunk in batches:
-            lines = chunk[SURVIVOR_COLUMNS]
-            if len(lines) > 1:
-                landed = lines["landed_at"]
-                lines = lines[(landed == landed.max()) | landed.isna().all()].drop_duplicates()
-            for row in lines.itertuples(index=False, name=None):
-                rank = _rank(row)
-                if best is None or rank < best_rank:
-                    best, best_rank, changed = row, rank, True
-        if not changed:
-            return
-        rows = [contribution(old, -1)] if old is not None else []
-        rows.append(contribution(best, 1))
-        values = [_plain(v, _TYPES[c]) for c, v in zip(SURVIVOR_COLUMNS, best)]
-        landed = best[_INDEX["landed_at"]]
-        values[_INDEX["landed_at"]] = pd.Timestamp(landed).to_pydatetime()
-        state.update(tuple(values))
-        yield pd.DataFrame(rows, columns=dims + ["d_revenue", "d_orders", "d_nans"], dtype=object)
-
-    return update
-
-
-def revenue_deltas(order_lines: DataFrame, grain: str) -> DataFrame:
-    """Stream of signed revenue contributions per ``grain`` ('region' or 'category')."""
-    fields = DIMENSIONS[grain]
-    dims = [f.name for f in fields]
-    cleaned = add_date_parts(add_revenue_columns(cleaned_rows(order_lines))).select(*SURVIVOR_COLUMNS)
-    return cleaned.groupBy("order_id").applyInPandasWithState(
-        _survivor_deltas(dims),
-        outputStructType=_delta_schema(fields),
-        stateStructType=SURVIVOR_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    added = winners.select(F.lit(1).alias("sign"), *CONTRIBUTION)
+    taken = winners.where(F.col("replaced").isNotNull()).select(F.lit(-1).alias("sign"), "replaced.*")
+    nan = F.col("net_revenue").isNull() | F.isnan("net_revenue")
+    return (
+        added.unionByName(taken)
+        .groupBy(*dims)
+        .agg(
+            F.sum(F.when(~nan, F.col("sign") * F.col("net_revenue"))).alias("revenue"),
+            F.sum("sign").alias("orders"),
+            F.sum(F.col("sign") * nan.cast("int")).alias("nans"),
+        )
     )
 
 
@@ -183,13 +124,19 @@ def latest_totals_path(spark: SparkSession, root: str, before: int | None = None
 
 
 def _fold_batch(root: str, dims: list[str]):
+    orders = f"{root}/orders"
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = batch.groupBy(*dims).agg(
-            F.sum("d_revenue").alias("revenue"),
-            F.sum("d_orders").alias("orders"),
-            F.sum("d_nans").alias("nans"),
-        )
+        # a stream's own session plans without regard to sizes, for the sake of stores that this job does not use
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+        if table_state(spark, orders) is None:
+            create_empty_table(spark, orders, VERSION_SCHEMA)
+        versions = read_table(spark, orders)
+        if versions.where(F.col("batch_id") == batch_id).isEmpty():
+            append_table(winning_versions(batch, versions, batch_id), orders)
+        winners = read_table(spark, orders).where(F.col("batch_id") == batch_id)
+        delta = revenue_deltas(winners, dims)
         previous = latest_totals_path(spark, root, before=batch_id)
         if previous is not None:
             delta = read_table(spark, previous).unionByName(delta)
@@ -206,12 +153,10 @@ def _fold_batch(root: str, dims: list[str]):
 def start_totals_stream(
     order_lines: DataFrame, grain: str, root: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep revenue totals per ``grain`` current under ``root`` as lines land."""
+    """Keep revenue totals per ``grain`` ('region' or 'category') current under ``root`` as lines land."""
     dims = [f.name for f in DIMENSIONS[grain]]
-    ship_package(order_lines.sparkSession)
     writer = (
-        revenue_deltas(order_lines, grain)
-        .writeStream.outputMode("append")
+        order_lines.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_fold_batch(root, dims))
     )

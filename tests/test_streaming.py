@@ -13,6 +13,7 @@ from salesmesh.operators import quality as Q
 from salesmesh.operators import reports as R
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import ORDER_LINES_SCHEMA
+from salesmesh.sources.tables import read_table
 from salesmesh.streaming.daily import daily_revenue_stream, future_dated_lines
 from salesmesh.streaming.ingest import start_bronze_stream, start_file_sink, start_quarantine_stream
 from salesmesh.streaming.sources import landed_stream, run_to_end
@@ -178,3 +179,34 @@ def test_nan_revenue_shows_until_it_is_replaced(spark):
         landed = silver_rows(spark.createDataFrame(sum(steps[: n + 1], []), ORDER_LINES_SCHEMA))
         got = [tuple(r) for r in current_totals(spark, f"{root}/t", "region").collect()]
         assert_rows_equal(got, [tuple(r) for r in R.sales_by_region(landed).collect()])
+
+
+def test_versions_of_one_instant_are_ranked_across_batches(spark):
+    # Made-up orders that land in three files at one instant: o1's smallest version comes second, o2's first.
+    t = dt.datetime(2024, 1, 1)
+    steps = [
+        [_line("o1", t, "South", qty=2), _line("o2", t, "East", qty=1)],
+        [_line("o1", t, "North", qty=1), _line("o2", t, "West", qty=3)],
+        [_line("o1", t, "West", qty=5), _line("o2", t, "South", qty=4)],
+    ]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n, rows in enumerate(steps):
+        _land(spark, spark.createDataFrame(rows, ORDER_LINES_SCHEMA), f"{root}/landing", str(n))
+        stream = landed_stream(spark, f"{root}/landing", ORDER_LINES_SCHEMA)
+        run_to_end(start_totals_stream(stream, "region", f"{root}/t", f"{root}/ck"))
+    got = [tuple(r) for r in current_totals(spark, f"{root}/t", "region").collect()]
+    assert_rows_equal(got, [("North", 9.0, 1, 9.0), ("East", 9.0, 1, 9.0)])
+    # only the versions that won are kept: both of the first file, o1's of the second, none of the third
+    winners = read_table(spark, f"{root}/t/orders").collect()
+    assert sorted((r["batch_id"], r["order_id"]) for r in winners) == [(0, "o1"), (0, "o2"), (1, "o1")]
+
+
+def test_one_batch_takes_every_landed_file(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2024, 1, 1)
+    for n in range(3):
+        _land(spark, spark.createDataFrame([_line(f"o{n}", t)], ORDER_LINES_SCHEMA), f"{root}/landing", str(n))
+    stream = landed_stream(spark, f"{root}/landing", ORDER_LINES_SCHEMA, files_per_batch=None)
+    run_to_end(start_totals_stream(stream, "region", f"{root}/t", f"{root}/ck"))
+    assert {r["batch_id"] for r in read_table(spark, f"{root}/t/orders").collect()} == {0}
+    assert [r["total_orders"] for r in current_totals(spark, f"{root}/t", "region").collect()] == [3]
