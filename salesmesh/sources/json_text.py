@@ -182,28 +182,25 @@ def json_scan(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     accept_repeated_keys(files)
     lines = F.filter(F.split("body", "\n"), lambda ln: F.trim(ln) != "")
-    several = F.size(lines) > 1
-    one_value = strict_parse(F.col("body"))
-    whole = F.when(~several | F.exists(lines, lambda ln: strict_parse(ln).isNull()), one_value)
-    as_array = F.try_variant_get(whole, "$", "array<variant>")
-    records = F.when(as_array.isNotNull(), as_array).when(whole.isNotNull(), F.array(whole))
-    exploded = files.select(
-        "file_name", F.explode_outer(records).alias("_rec"), whole.isNull().alias("_bad"), "body"
-    )
+    # every step is a projection of its own, so that a body is parsed once however often its value is used
+    parsed = files.select("body", strict_parse(F.col("body")).alias("_value"), lines.alias("_lines"))
+    one_value = (F.size("_lines") <= 1) | F.exists("_lines", lambda ln: strict_parse(ln).isNull())
+    whole = parsed.select("body", F.when(F.col("_value").isNotNull() & one_value, F.col("_value")).alias("_whole"))
+    shaped = whole.withColumn("_array", F.try_variant_get("_whole", "$", "array<variant>"))
+    records = F.when(F.col("_array").isNotNull(), F.col("_array")).when(F.col("_whole").isNotNull(), F.array("_whole"))
+    bad = F.col("_whole").isNull()
+    exploded = shaped.select(F.explode_outer(records).alias("_rec"), bad.alias("_bad"), F.when(bad, F.col("body")).alias("body"))
     objects = exploded.where(F.col("_rec").isNotNull() & _kind(F.col("_rec")).startswith("OBJECT"))
     ddl = objects.agg(F.schema_of_variant_agg("_rec").alias("s")).first()["s"]
     if ddl is None or not ddl.startswith("OBJECT"):
         inferred = T.StructType([])
     else:
         inferred = _plain_types(_parse_variant_schema(spark, ddl))
-    typed = F.try_variant_get(F.col("_rec"), "$", inferred.simpleString()) if inferred.fields else None
-    cols = [
-        (typed[f.name] if typed is not None else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in inferred.fields
-    ]
-    return exploded.where(F.col("_bad") | F.col("_rec").isNotNull()).select(
-        *cols, F.when(F.col("_bad"), F.col("body")).alias("_corrupt_record")
-    )
+    rows = exploded.where(F.col("_bad") | F.col("_rec").isNotNull())
+    if inferred.fields:
+        rows = rows.withColumn("_typed", F.try_variant_get("_rec", "$", inferred.simpleString()))
+    cols = [F.col("_typed")[f.name].cast(f.dataType).alias(f.name) for f in inferred.fields]
+    return rows.select(*cols, F.col("body").alias("_corrupt_record"))
 
 
 def _parse_variant_schema(spark: SparkSession, ddl: str) -> T.DataType:
