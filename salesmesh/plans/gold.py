@@ -22,19 +22,26 @@ def commonest(silver: DataFrame, key: Column, column: str) -> DataFrame:
     return counts.groupBy("key").agg(best["label"].alias("label"))
 
 
-def agreed_spellings(silver: DataFrame) -> DataFrame:
+def spelling_keys() -> dict[str, Column]:
+    """For each column, what its rows with one agreed spelling have in common."""
+    return {"product_name": F.col("product_id"), "category": F.col("product_id"), "region": F.lower(F.trim("region"))}
+
+
+def agreed_spellings(silver: DataFrame, labels: dict[str, DataFrame] | None = None) -> DataFrame:
     """Give every product one name and category, and every region one spelling.
 
     Regions that differ only in case or outer spaces are one region.  A product
     without any name or category keeps NULL, and so does a missing region.
     Applying this again changes nothing.
+
+    ``labels`` holds the result of ``commonest`` for each column, if it is stored
+    already.  Spark then knows how small it is and need not gather a region's rows.
     """
-    same_region = F.lower(F.trim("region"))
-    keys = {"product_name": F.col("product_id"), "category": F.col("product_id"), "region": same_region}
     gold = silver
-    for column, key in keys.items():
-        labels = commonest(silver, key, column).select(F.col("key").alias("_key"), F.col("label").alias("_label"))
-        gold = gold.join(labels, key == F.col("_key"), "left").withColumn(column, F.col("_label")).drop("_key", "_label")
+    for column, key in spelling_keys().items():
+        found = labels[column] if labels else commonest(silver, key, column)
+        found = found.select(F.col("key").alias("_key"), F.col("label").alias("_label"))
+        gold = gold.join(found, key == F.col("_key"), "left").withColumn(column, F.col("_label")).drop("_key", "_label")
     return gold.select(*silver.columns)
 
 
@@ -43,5 +50,9 @@ def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "gold")
     refine_silver(read_order_lines(spark, data_dir), f"{root}/silver")
     silver = read_table(spark, SilverPaths(f"{root}/silver").sales)
-    overwrite_table(agreed_spellings(silver), f"{root}/gold/sales", partition_by=PARTITION_COLUMNS)
+    labels = {}
+    for column, key in spelling_keys().items():
+        overwrite_table(commonest(silver, key, column), f"{root}/labels/{column}")
+        labels[column] = read_table(spark, f"{root}/labels/{column}")
+    overwrite_table(agreed_spellings(silver, labels), f"{root}/gold/sales", partition_by=PARTITION_COLUMNS)
     return read_table(spark, f"{root}/gold/sales")

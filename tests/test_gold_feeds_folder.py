@@ -109,3 +109,12 @@ def test_scores_ignore_what_came_later(spark, small_dir, tmp_path):
     full, early = ({r["customer_id"]: (r["orders"], round(r["score"], 6)) for r in found} for found in both)
     assert full == early and any(r["returned"] for r in both[0]) and not any(r["returned"] for r in both[1])
     assert retention.customer_return_scores(order_versions(lines.limit(0)), day, str(tmp_path / "none")).count() == 0
+
+
+def test_stored_labels_give_the_same_gold(spark, small_dir):
+    silver = silver_rows(read_order_lines(spark, small_dir))
+    labels = {column: gold.commonest(silver, key, column) for column, key in gold.spelling_keys().items()}
+    assert_rows_equal(
+        [tuple(r) for r in gold.agreed_spellings(silver, labels).collect()],
+        [tuple(r) for r in gold.agreed_spellings(silver).collect()],
+    )
