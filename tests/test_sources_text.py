@@ -4,7 +4,7 @@ import pytest
 
 from salesmesh.sources import csv_text, json_text
 from salesmesh.sources import text_sql as S
-from salesmesh.sources.landed import read_csv_lines, read_json_files
+from salesmesh.sources.landed import read_csv_lines, read_json_files, read_order_lines
 from tests.conftest import assert_matches_sql
 
 CSV_CASES = {
@@ -158,3 +158,16 @@ def test_text_around_quotes_is_kept(spark):
     assert {r["order_id"]: (r["product_name"], r["region"]) for r in rows} == {str(n): (want, "North") for n, want in enumerate(names.values())}
     long = csv_text.csv_scan(_lines(spark, ["header", "o,d,c,p," + '"a,"b' * 50_000 + ",k,1,2.5,,North"])).first()
     assert len(long["product_name"]) == 250_000 and long["region"] == "North"
+
+
+def test_order_lines_are_read_in_small_parts(spark, small_dir):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for asked, used in (("128MB", 32 * 1024 * 1024), ("16m", 16 * 1024 * 1024)):
+            spark.conf.set(setting, asked)
+            read_order_lines(spark, small_dir)
+            now = spark.conf.get(setting)
+            assert (16 * 1024 * 1024 if now in ("16m", "16777216b") else int(now.rstrip("b"))) == used
+    finally:
+        spark.conf.set(setting, before)
