@@ -23,6 +23,8 @@ from salesmesh.sources.tables import overwrite_table, read_table
 
 #: Customers without any row landed since then are inactive.
 INACTIVE_SINCE = dt.datetime(2023, 1, 1)
+#: So many ids fit into every executor, and the sales tables need not be shuffled to find them.
+FEW_CUSTOMERS = 2_000_000
 
 
 def inactive_customers(order_lines: DataFrame, since: dt.datetime = INACTIVE_SINCE) -> DataFrame:
@@ -46,9 +48,14 @@ def forget_customers(bronze: DataFrame, silver: DataFrame, root: str, since: dt.
     the required-field rule and their revenue would vanish.  Tables that lie
     below ``root`` already are refused as input, since their files hold the ids.
     """
-    customers = inactive_customers(bronze, since)
-    overwrite_table(without_ids(bronze, customers), f"{root}/bronze")
-    overwrite_table(without_ids(silver, customers), SilverPaths(f"{root}/silver").sales, partition_by=PARTITION_COLUMNS)
+    # found once and kept by the session only: no stored file may list these ids
+    found = inactive_customers(bronze, since).persist()
+    try:
+        customers = F.broadcast(found) if found.count() <= FEW_CUSTOMERS else found
+        overwrite_table(without_ids(bronze, customers), f"{root}/bronze")
+        overwrite_table(without_ids(silver, customers), SilverPaths(f"{root}/silver").sales, partition_by=PARTITION_COLUMNS)
+    finally:
+        found.unpersist()
 
 
 def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
