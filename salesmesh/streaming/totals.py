@@ -19,11 +19,10 @@ totals version from the same predecessor, so restarts never count anything twice
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmesh.operators.quality import dedup_by_key
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import ORDER_LINES_COLUMNS, SILVER_SCHEMA
 from salesmesh.sources.tables import (
@@ -64,19 +63,20 @@ def _remaining_values() -> Column:
 def winning_versions(lines: DataFrame, versions: DataFrame, batch_id: int) -> DataFrame:
     """The orders whose counting version comes from ``lines``, each beside what it replaces.
 
-    ``versions`` holds the winners of earlier batches.  Those that landed before every new line
-    can lose only by their landing time, so their other columns are not moved.
+    ``versions`` holds the winners of earlier batches, at most one per order and batch.
     """
-    earliest = F.lit(lines.agg(F.min("landed_at").cast("string")).first()[0]).cast("timestamp_ntz")
-    may_tie = ~F.coalesce(F.col("landed_at") < earliest, F.lit(False))
-    known = versions.select(
-        "order_id",
-        F.col("landed_at").alias("_landed_at"),
-        F.when(may_tie, _remaining_values()).alias("_remaining"),
-        F.struct(*CONTRIBUTION).alias("replaced"),
-        "batch_id",
-    ).join(lines.select("order_id"), "order_id", "left_semi")
-    counting = dedup_by_key(known, ["order_id"], latest="batch_id").drop("batch_id")
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("batch_id"))
+    counting = (
+        versions.join(lines.select("order_id"), "order_id", "left_semi")
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(F.col("_age") == 1)
+        .select(
+            "order_id",
+            F.col("landed_at").alias("_landed_at"),
+            _remaining_values().alias("_remaining"),
+            F.struct(*CONTRIBUTION).alias("replaced"),
+        )
+    )
     new, old = F.col("landed_at"), F.col("_landed_at")
     later = F.coalesce(new > old, new.isNotNull() & old.isNull())
     smaller = new.eqNullSafe(old) & (_remaining_values() < F.col("_remaining"))

@@ -265,3 +265,15 @@ def test_bronze_json_quarantines_unreadable_files(spark):
     sales = read_table(spark, f"{root}/sales").collect()
     assert [(r["order_id"], r["quantity"], r["file_name"]) for r in sales] == [("A", 2, "a.json")]
     assert [r["file_name"] for r in read_table(spark, f"{root}/quarantine").collect()] == ["b.json"]
+
+
+def test_looking_up_a_table_starts_no_spark_job(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/t"
+    tables.overwrite_table(spark.range(3), path)
+    spark.sparkContext.setJobGroup("look-up", "table state")
+    try:
+        state = tables.table_state(spark, path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert state["schema"].fieldNames() == ["id"]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("look-up")
