@@ -164,10 +164,10 @@ def test_order_lines_are_read_in_small_parts(spark, small_dir):
     setting = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
     try:
-        for asked, used in (("128MB", 32 * 1024 * 1024), ("16m", 16 * 1024 * 1024)):
+        for asked, used in (("128MB", 16 * 1024 * 1024), ("16m", 16 * 1024 * 1024), ("8m", 8 * 1024 * 1024)):
             spark.conf.set(setting, asked)
             read_order_lines(spark, small_dir)
             now = spark.conf.get(setting)
-            assert (16 * 1024 * 1024 if now in ("16m", "16777216b") else int(now.rstrip("b"))) == used
+            assert (int(now[:-1]) * 1024 * 1024 if now.endswith("m") else int(now.rstrip("b"))) == used
     finally:
         spark.conf.set(setting, before)
