@@ -118,3 +118,15 @@ def test_stored_labels_give_the_same_gold(spark, small_dir):
         [tuple(r) for r in gold.agreed_spellings(silver, labels).collect()],
         [tuple(r) for r in gold.agreed_spellings(silver).collect()],
     )
+
+
+def test_many_small_exports_make_few_bronze_files(spark, small_dir, tmp_path):
+    write_files(read_csv_lines(spark, small_dir), str(tmp_path / "exports"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")  # a task for each export
+    try:
+        refresh.refresh_csv_folder(spark, str(tmp_path / "exports"), str(tmp_path / "tables"))
+    finally:
+        spark.conf.set(setting, before)
+    assert len(read_table(spark, str(tmp_path / "tables/bronze/sales")).inputFiles()) == 1
