@@ -120,8 +120,11 @@ def test_stored_labels_give_the_same_gold(spark, small_dir):
     )
 
 
-def test_many_small_exports_make_few_bronze_files(spark, small_dir, tmp_path):
-    write_files(read_csv_lines(spark, small_dir), str(tmp_path / "exports"))
+def test_many_small_exports_make_few_bronze_files(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for n in range(20):
+        line = f"O{n},2024-01-02,C1,P1,Lamp,Home,1,2.5,0.0,North"
+        (tmp_path / f"exports/{n}.csv").write_text(f"{','.join(SALES_COLUMNS)}\n{line}\n")
     setting = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "4m")  # a task for each export
@@ -129,4 +132,5 @@ def test_many_small_exports_make_few_bronze_files(spark, small_dir, tmp_path):
         refresh.refresh_csv_folder(spark, str(tmp_path / "exports"), str(tmp_path / "tables"))
     finally:
         spark.conf.set(setting, before)
-    assert len(read_table(spark, str(tmp_path / "tables/bronze/sales")).inputFiles()) == 1
+    bronze = read_table(spark, str(tmp_path / "tables/bronze/sales"))
+    assert bronze.count() == 20 and len(bronze.inputFiles()) == 1
