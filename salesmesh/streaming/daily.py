@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from salesmesh.operators.enrich import add_revenue_columns
 from salesmesh.plans.silver import cleaned_rows
+from salesmesh.streaming.ingest import start_file_sink
+
+#: The state is one row per open day, and every micro-batch loads and saves each partition of it.
+STATE_PARTITIONS = 8
 
 
 def _lands_early() -> Column:
@@ -44,3 +48,20 @@ def daily_revenue_stream(order_lines: DataFrame, lateness: str = "30 days") -> D
         .agg(F.sum("net_revenue").alias("net_revenue"), F.count(F.lit(1)).alias("lines"))
         .select(F.to_date("event_time").alias("order_date"), "net_revenue", "lines")
     )
+
+
+def start_daily_stream(
+    order_lines: DataFrame, sink_path: str, checkpoint: str, lateness: str = "30 days", available_now: bool = True
+):
+    """Append closed days to a Parquet file sink; returns the query.
+
+    The first start fixes the number of state partitions: a checkpoint keeps the one it has.
+    """
+    conf, setting = order_lines.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    # a query copies the session's settings when it starts
+    conf.set(setting, min(int(before), STATE_PARTITIONS))
+    try:
+        return start_file_sink(daily_revenue_stream(order_lines, lateness), sink_path, checkpoint, available_now)
+    finally:
+        conf.set(setting, before)

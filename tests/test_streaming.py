@@ -14,7 +14,7 @@ from salesmesh.operators import reports as R
 from salesmesh.plans.silver import silver_rows
 from salesmesh.schema import ORDER_LINES_SCHEMA
 from salesmesh.sources.tables import read_table
-from salesmesh.streaming.daily import daily_revenue_stream, future_dated_lines
+from salesmesh.streaming.daily import STATE_PARTITIONS, daily_revenue_stream, future_dated_lines, start_daily_stream
 from salesmesh.streaming.ingest import start_bronze_stream, start_file_sink, start_quarantine_stream
 from salesmesh.streaming.sources import landed_stream, run_to_end
 from salesmesh.streaming.totals import current_totals, start_totals_stream
@@ -108,6 +108,27 @@ def test_daily_stream_closes_days_and_drops_late_lines(spark):
     assert [r["order_id"] for r in future_dated_lines(landed).collect()] == ["typo"]
 
 
+def test_daily_stream_keeps_its_few_open_days_in_few_state_partitions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2024, 2, 1)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 40)
+    try:
+        for i, dates in enumerate((["2024-01-01", "2024-01-01", "2024-01-02"], ["2024-01-02", "2024-01-09"])):
+            rows = [_line(f"o{i}", t, date=d) for d in dates]
+            _land(spark, spark.createDataFrame(rows, ORDER_LINES_SCHEMA), f"{root}/landing", f"s{i}")
+            stream = landed_stream(spark, f"{root}/landing", ORDER_LINES_SCHEMA)
+            run_to_end(start_daily_stream(stream, f"{root}/d", f"{root}/ck", "1 day"))
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    partitions = [name for name in os.listdir(f"{root}/ck/state/0") if name.isdigit()]
+    assert 0 < len(partitions) <= STATE_PARTITIONS
+    out = {str(r["order_date"]): r["lines"] for r in spark.read.parquet(f"{root}/d").collect()}
+    assert out == {"2024-01-01": 2, "2024-01-02": 2}
+
+
 def test_bronze_stream_exactly_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = "order_id,order_date,customer_id,product_id,product_name,category,quantity,unit_price,discount,region"
